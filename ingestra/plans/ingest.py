@@ -60,10 +60,14 @@ def sequence(inputs: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spark = inputs.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = inputs.repartitionByRange(n, *ORDER_COLUMNS)
-    return (ranged.dropDuplicates(ORDER_COLUMNS)
-            .sortWithinPartitions(*ORDER_COLUMNS)
-            .withColumn("seq", F.monotonically_increasing_id()))
+    # One struct key: the range exchange on it also satisfies the clustering that
+    # dropDuplicates needs, so no second (hash) exchange breaks the order.
+    keyed = inputs.withColumn("_order", F.struct(*ORDER_COLUMNS))
+    return (keyed.repartitionByRange(n, "_order")
+            .dropDuplicates(["_order"])
+            .sortWithinPartitions("_order")
+            .withColumn("seq", F.monotonically_increasing_id())
+            .drop("_order"))
 
 
 def seed_rows(known_columns: DataFrame | None) -> list[dict]:
