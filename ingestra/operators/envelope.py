@@ -219,11 +219,11 @@ def extract_table_names(messages: DataFrame) -> DataFrame:
 
 def flatten_events(analyzed: DataFrame) -> DataFrame:
     """One row per key of ``data`` plus the injected ``table_name``, with name checks."""
-    df = analyzed.where(F.col("table_name").isNotNull())
+    from ingestra.functions.rows import explode_rows, when_named
     rows = F.expr(
         "concat(transform(fields, x -> named_struct('raw_field', x.raw_field, 'field', x.field,"
         " 'kind', x.kind, 'reason', CASE WHEN x.name_problem IS NOT NULL THEN 'bad_field_name' END)),"
         f" array(named_struct('raw_field', '{TABLE_KEY}', 'field', '{TABLE_KEY}', 'kind', 'string',"
         " 'reason', cast(NULL AS string))))")
-    return (df.select("message_id", F.explode(rows).alias("r"))
+    return (explode_rows(analyzed, when_named(rows), "r", "message_id")
             .select("message_id", "r.raw_field", "r.field", "r.kind", "r.reason"))

@@ -48,8 +48,8 @@ def decode_type(code: F.Column) -> tuple[F.Column, F.Column]:
 
 def schema_rows(analyzed: DataFrame) -> DataFrame:
     """infer_schemas rows: one per stored field of each valid message."""
-    return (analyzed.where(F.col("reason").isNull())
-            .select("message_id", "seq", "publish_time", "table_name", F.explode("cells").alias("c"))
+    from ingestra.functions.rows import explode_rows
+    return (explode_rows(analyzed, F.col("cells"), "c", "message_id", "seq", "publish_time", "table_name")
             .select("message_id", "seq", "publish_time", "table_name",
                     F.col("c.field").alias("field"), F.col("c.type").alias("type"), F.col("c.mode").alias("mode")))
 

@@ -122,7 +122,8 @@ def compare_schemas(judged: DataFrame) -> DataFrame:
 def find_new_columns(judged: DataFrame) -> DataFrame:
     """Fields an event brings that its existing table lacks."""
     df = judged.where(F.col("route").isin("evolve", "conflict"))
-    return (df.select("message_id", "table_name", F.explode(F.expr("filter(judged, x -> NOT x.before)")).alias("x"))
+    from ingestra.functions.rows import explode_rows
+    return (explode_rows(df, F.expr("filter(judged, x -> NOT x.before)"), "x", "message_id", "table_name")
             .select("message_id", "table_name", F.col("x.field").alias("field"),
                     F.col("x.type").alias("type"), F.col("x.mode").alias("mode")))
 
@@ -130,7 +131,8 @@ def find_new_columns(judged: DataFrame) -> DataFrame:
 def find_type_conflicts(judged: DataFrame) -> DataFrame:
     """Fields whose type or mode differs from their column's, and whether the value still converts."""
     df = judged.where(F.col("route").isin("direct", "evolve", "conflict"))
-    return (df.select("message_id", "table_name", F.explode(F.expr("filter(judged, x -> x.retyped)")).alias("x"))
+    from ingestra.functions.rows import explode_rows
+    return (explode_rows(df, F.expr("filter(judged, x -> x.retyped)"), "x", "message_id", "table_name")
             .select("message_id", "table_name", F.col("x.field").alias("field"),
                     F.col("x.type").alias("field_type"), F.col("x.mode").alias("field_mode"),
                     F.col("x.col.type").alias("column_type"), F.col("x.col.mode").alias("column_mode"),

@@ -156,9 +156,13 @@ def plan_batch(inputs: DataFrame, prior_rows: list[dict], atomic: bool = False,
 
 def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_columns: DataFrame | None = None,
                  atomic: bool = False, integers: bool = False, exclude: Sequence[str] = (),
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, merge_key: str | None = None) -> DataFrame:
     """Ingest one batch into ``dataset`` and return its per-message outcomes.
 
+    With ``merge_key`` (such as ``event_id``), rows are merged into their
+    tables instead of appended: of rows sharing a key, the earliest message's
+    is kept.
+
     ``inputs`` has the common input shape (see :func:`stream_input`).
     ``known_columns`` seeds the registry with tables that exist before the
     first batch.  Replaying a ``batch_id`` overwrites its own output.
@@ -184,7 +188,7 @@ def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_colum
 
     stored_tables = [r["table_name"] for r in
                      judged.where("outcome = 'stored'").select("table_name").distinct().collect()]
-    dataset.write_tables(judged, plan.all_rows, batch_id, sorted(stored_tables))
+    dataset.write_tables(judged, plan.all_rows, batch_id, sorted(stored_tables), merge_key=merge_key)
 
     dead = (judged.where("outcome = 'dead_letter'")
             .select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "table_name",

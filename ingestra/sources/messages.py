@@ -37,16 +37,20 @@ def read_messages_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_messages_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                         file_glob: str | None = None) -> DataFrame:
     """Messages as a streaming DataFrame over a folder of Parquet files.
 
-    On a cluster the same projection applies to any broker source; only the
+    ``file_glob`` limits the stream to matching file names in the folder.  On
+    a cluster the same projection applies to any broker source; only the
     reader changes.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
 
 
 def order_key() -> list[Column]:
