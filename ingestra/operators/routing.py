@@ -30,13 +30,37 @@ def registry_by_table(registry: DataFrame) -> DataFrame:
                  .otherwise(F.min("added_seq")).alias("created_seq")))
 
 
+# Typed slots a converted value lands in, by column type and mode.
+SLOTS = [
+    ("STRING", "NULLABLE", "s"), ("FLOAT64", "NULLABLE", "d"), ("INT64", "NULLABLE", "i"),
+    ("BOOL", "NULLABLE", "b"), ("TIMESTAMP", "NULLABLE", "t"), ("STRING", "REPEATED", "ls"),
+    ("FLOAT64", "REPEATED", "ld"), ("INT64", "REPEATED", "li"), ("BOOL", "REPEATED", "lb"),
+    ("TIMESTAMP", "REPEATED", "lt"),
+]
+
+
+def slot_name(type_name: str, mode: str) -> str:
+    return next(n for t, m, n in SLOTS if t == type_name and m == mode)
+
+
+def typed_value_sql(v: str, vt: str, type_col: str, mode_col: str) -> str:
+    """SQL: a struct with one slot per column type; only the column's own slot is filled."""
+    parts = []
+    for t, m, name in SLOTS:
+        parts.append(f"'{name}', CASE WHEN {type_col} = '{t}' AND {mode_col} = '{m}' THEN {J.convert(v, vt, t, m)} END")
+    return "named_struct(" + ", ".join(parts) + ")"
+
+
+def slot_filled_sql(val: str, type_col: str, mode_col: str) -> str:
+    """SQL: is the slot of the column's type filled?"""
+    branches = " ".join(f"WHEN {type_col} = '{t}' AND {mode_col} = '{m}' THEN {val}.{n} IS NOT NULL"
+                        for t, m, n in SLOTS)
+    return f"CASE {branches} ELSE false END"
+
+
 def converts_sql(v: str, vt: str, type_col: str, mode_col: str) -> str:
     """SQL: does the variant convert to the column type held in ``type_col``/``mode_col``?"""
-    branches = []
-    for t in TYPE_NAMES:
-        for m in ("NULLABLE", "REPEATED"):
-            branches.append(f"WHEN {type_col} = '{t}' AND {mode_col} = '{m}' THEN ({J.convert(v, vt, t, m)}) IS NOT NULL")
-    return "CASE " + " ".join(branches) + " ELSE false END"
+    return slot_filled_sql(typed_value_sql(v, vt, type_col, mode_col), type_col, mode_col)
 
 
 def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
@@ -47,7 +71,9 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
     (stored or dead_letter), ``final_reason``, ``final_location``, and
     ``judged``: the message's cells tagged with their column (``col``),
     whether that column existed before the message (``before``), was brought
-    by it (``own``), is retyped, and whether the value converts (``ok``).
+    by it (``own``), is retyped, the value converted to the column's type
+    (``val``, one slot per type) and whether it converts (``ok``).  Each value
+    is converted once here; writers only pick the slot.
     """
     tables = registry_by_table(registry)
     if registry_columns is None or registry_columns <= BROADCAST_MAX_COLUMNS:
@@ -55,14 +81,18 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
     df = analyzed.join(tables, "table_name", "left")
     tag1 = ("transform(cells, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
             " 'vt', x.vt, 'v', x.v, 'col', element_at(cols, x.field)))")
-    conv = converts_sql("x.v", "x.vt", "x.col.type", "x.col.mode")
+    val = typed_value_sql("x.v", "x.vt", "x.col.type", "x.col.mode")
     tag2 = ("transform(_t1, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
             " 'vt', x.vt, 'v', x.v, 'col', x.col,"
             " 'before', x.col IS NOT NULL AND x.col.added_seq < seq,"
             " 'own', x.col IS NOT NULL AND x.col.added_seq = seq,"
             " 'retyped', x.col IS NOT NULL AND x.col.added_seq < seq"
             " AND (x.col.type <> x.type OR x.col.mode <> x.mode),"
-            f" 'ok', x.col IS NULL OR x.col.added_seq > seq OR ({conv})))")
+            f" 'val', CASE WHEN x.col IS NOT NULL AND x.col.added_seq <= seq THEN {val} END))")
+    filled = slot_filled_sql("x.val", "x.col.type", "x.col.mode")
+    tag3 = ("transform(_t2, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
+            " 'vt', x.vt, 'v', x.v, 'col', x.col, 'before', x.before, 'own', x.own, 'retyped', x.retyped,"
+            f" 'val', x.val, 'ok', x.col IS NULL OR x.col.added_seq > seq OR ({filled})))")
     route = ("CASE WHEN reason IS NOT NULL THEN 'invalid'"
              " WHEN created_seq = seq THEN 'create'"
              " WHEN exists(judged, x -> x.retyped) THEN 'conflict'"
@@ -77,7 +107,8 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
                       " THEN array_min(transform(filter(judged, x -> NOT x.ok), x -> x.field))"
                       " WHEN final_reason = 'unknown_field' THEN NULL ELSE location END")
     return (df.withColumn("_t1", F.expr(tag1))
-            .withColumn("judged", F.expr(tag2)).drop("_t1")
+            .withColumn("_t2", F.expr(tag2)).drop("_t1")
+            .withColumn("judged", F.expr(tag3)).drop("_t2")
             .withColumn("route", F.expr(route))
             .withColumn("final_reason", F.expr(final_reason))
             .withColumn("final_location", F.expr(final_location))

@@ -135,15 +135,10 @@ def to_typed_rows(plan: BatchPlan) -> DataFrame:
     from ingestra.functions.rows import explode_rows
     df = explode_rows(plan.judged.where(F.col("outcome") == "stored"), F.col("judged"), "x", "message_id", "table_name")
     slots = {
-        ("STRING", "NULLABLE"): "value_string", ("FLOAT64", "NULLABLE"): "value_double",
-        ("INT64", "NULLABLE"): "value_bigint", ("BOOL", "NULLABLE"): "value_boolean",
-        ("TIMESTAMP", "NULLABLE"): "value_timestamp", ("STRING", "REPEATED"): "list_string",
-        ("FLOAT64", "REPEATED"): "list_double", ("BOOL", "REPEATED"): "list_boolean",
+        "value_string": "s", "value_double": "d", "value_bigint": "i", "value_boolean": "b",
+        "value_timestamp": "t", "list_string": "ls", "list_double": "ld", "list_boolean": "lb",
     }
-    outs = []
-    for (t, m), name in slots.items():
-        conv = F.expr(J.convert("x.v", "x.vt", t, m))
-        outs.append(F.when((F.col("x.col.type") == t) & (F.col("x.col.mode") == m), conv).alias(name))
+    outs = [F.col(f"x.val.{slot}").alias(name) for name, slot in slots.items()]
     return df.select("message_id", "table_name", F.col("x.field").alias("column_name"), *outs)
 
 
