@@ -295,7 +295,7 @@ def _table_summaries(ds: Dataset, with_columns: bool) -> DataFrame:
         df = ds.table(table)
         names = [f.name for f in df.schema.fields if f.name != "ingest_batch_id"]
         session = F.sum(F.col("session_id").isNotNull().cast("long")) if "session_id" in names else F.lit(0).cast("long")
-        ab = F.sum(F.col("ab_bucket").cast("double")) if "ab_bucket" in names else F.lit(None).cast("double")
+        ab = F.sum(F.expr("try_cast(ab_bucket AS double)")) if "ab_bucket" in names else F.lit(None).cast("double")
         aggs = [F.count(F.lit(1)).alias("rows"), session.alias("rows_with_session"), ab.alias("ab_bucket_sum")]
         parts.append(df.agg(*aggs).select(F.lit(table).alias("table_name"), "rows",
                                           F.lit(len(names)).cast("int").alias("columns"),

@@ -58,10 +58,12 @@ def first_sightings(analyzed: DataFrame) -> DataFrame:
     """Per (table, field): the earliest valid message having it and its type and mode."""
     rows = schema_rows(analyzed).withColumn("code", type_code())
     agg = (rows.groupBy("table_name", "field")
-           .agg(F.min("seq").alias("added_seq"), F.min_by("code", "seq").alias("code")))
+           .agg(F.min("seq").alias("added_seq"), F.min_by("code", "seq").alias("code"),
+                F.min_by("message_id", "seq").alias("first_message_id"),
+                F.min_by("publish_time", "seq").alias("first_time")))
     type_name, mode = decode_type(F.col("code"))
     return agg.select("table_name", F.col("field").alias("column_name"),
-                      type_name.alias("type"), mode.alias("mode"), "added_seq")
+                      type_name.alias("type"), mode.alias("mode"), "added_seq", "first_message_id", "first_time")
 
 
 def prior_registry(spark: SparkSession, prior: DataFrame | None) -> DataFrame:
@@ -84,8 +86,10 @@ def shapes(analyzed: DataFrame) -> DataFrame:
     """Distinct schemas per table with the seq of their first message."""
     shape = F.array_sort(F.expr("transform(cells, c -> named_struct('field', c.field, 'type', c.type, 'mode', c.mode))"))
     return (analyzed.where(F.col("reason").isNull())
-            .select("table_name", "seq", shape.alias("shape"))
-            .groupBy("table_name", "shape").agg(F.min("seq").alias("first_seq")))
+            .select("table_name", "seq", "message_id", "publish_time", shape.alias("shape"))
+            .groupBy("table_name", "shape").agg(F.min("seq").alias("first_seq"),
+                                                F.min_by("message_id", "seq").alias("first_message_id"),
+                                                F.min_by("publish_time", "seq").alias("first_time")))
 
 
 def fold_atomic(analyzed: DataFrame, prior: DataFrame, prior_rows: list | None = None) -> DataFrame:
@@ -106,14 +110,17 @@ def fold_atomic(analyzed: DataFrame, prior: DataFrame, prior_rows: list | None =
     for r in prior_rows:
         prior_map.setdefault(r["table_name"], {})[r["column_name"]] = (r["type"], r["mode"])
 
-    out_schema = "table_name string, column_name string, type string, mode string, added_seq long"
+    out_schema = ("table_name string, column_name string, type string, mode string, added_seq long,"
+                  " first_message_id long, first_time timestamp")
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         table = pdf["table_name"].iloc[0]
         columns = dict(prior_map.get(table, {}))
         exists = table in prior_map
         added = []
-        for shape, first_seq in sorted(zip(pdf["shape"], pdf["first_seq"]), key=lambda p: p[1]):
+        ordered = sorted(zip(pdf["shape"], pdf["first_seq"], pdf["first_message_id"], pdf["first_time"]),
+                         key=lambda p: p[1])
+        for shape, first_seq, first_id, first_time in ordered:
             fields = [(f["field"], f["type"], f["mode"]) for f in shape]
             if exists and any(name in columns and columns[name] != (t, m) for name, t, m in fields):
                 continue
@@ -121,8 +128,9 @@ def fold_atomic(analyzed: DataFrame, prior: DataFrame, prior_rows: list | None =
             for name, t, m in fields:
                 if name not in columns:
                     columns[name] = (t, m)
-                    added.append((table, name, t, m, int(first_seq)))
-        return pd.DataFrame(added, columns=["table_name", "column_name", "type", "mode", "added_seq"])
+                    added.append((table, name, t, m, int(first_seq), first_id, first_time))
+        return pd.DataFrame(added, columns=["table_name", "column_name", "type", "mode", "added_seq",
+                                            "first_message_id", "first_time"])
 
     return (shapes(analyzed).groupBy("table_name").applyInPandas(fold, out_schema)
             .withColumn("known", F.lit(False)))

@@ -21,6 +21,7 @@ batch stores nothing twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -58,12 +59,13 @@ def sequence(inputs: DataFrame, partitions: int | None = None) -> DataFrame:
     give an increasing ``seq``; the sample behind the range bounds is drawn
     deterministically, so re-reading the same input gives the same numbers.
     """
-    spark = inputs.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # One struct key: the range exchange on it also satisfies the clustering that
-    # dropDuplicates needs, so no second (hash) exchange breaks the order.
+    # dropDuplicates needs, so no second (hash) exchange breaks the order.  Without
+    # an explicit count, adaptive execution sizes the partitions (merging only
+    # neighbouring ranges, so the order holds).
     keyed = inputs.withColumn("_order", F.struct(*ORDER_COLUMNS))
-    return (keyed.repartitionByRange(n, "_order")
+    ranged = keyed.repartitionByRange(partitions, "_order") if partitions else keyed.repartitionByRange("_order")
+    return (ranged
             .dropDuplicates(["_order"])
             .sortWithinPartitions("_order")
             .withColumn("seq", F.monotonically_increasing_id())
@@ -81,7 +83,7 @@ def seed_rows(known_columns: DataFrame | None) -> list[dict]:
             .dropDuplicates(["table_name", "column_name"]).collect())
     if len(rows) > MAX_REGISTRY_COLUMNS:
         raise RuntimeError("too many existing columns to seed the registry")
-    return [dict(r.asDict(), added_seq=-1, first_message_id=None, first_source_id=None, first_time=None)
+    return [dict(r.asDict(), added_seq=-1, first_message_id=None, first_time=None)
             for r in rows]
 
 
@@ -111,16 +113,7 @@ def _new_column_rows(analyzed: DataFrame, prior_rows: list[dict], atomic: bool)
         added = R.fold_atomic(analyzed, prior_df, prior_rows=prior_rows)
     else:
         added = R.new_columns_first_sighting(analyzed, prior_df)
-    added = [r.asDict() for r in added.collect()]
-    # The message that brought each column: a lookup of a few seqs, broadcast into the batch.
-    seqs = spark.createDataFrame([(int(s),) for s in {r["added_seq"] for r in added}], "seq long")
-    firsts = {r["seq"]: r for r in analyzed.join(F.broadcast(seqs), "seq")
-              .select("seq", "message_id", "source_id", "publish_time").collect()}
-    rows = []
-    for r in added:
-        f = firsts[r["added_seq"]]
-        rows.append(dict(r, first_message_id=f["message_id"], first_source_id=f["source_id"],
-                         first_time=f["publish_time"]))
+    rows = [r.asDict() for r in added.collect()]
     if len(rows) + len(prior_rows) > MAX_REGISTRY_COLUMNS:
         raise RuntimeError(f"batch would make {len(rows) + len(prior_rows)} columns, over the limit")
     # Positions: after the table's existing columns, by first message then name.
@@ -168,7 +161,7 @@ def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_colum
     first batch.  Replaying a ``batch_id`` overwrites its own output.
     """
     spark = inputs.sparkSession
-    if known_columns is not None and not dataset.registry(before_batch=0).take(1):
+    if known_columns is not None and not dataset.has_seed():
         seed = seed_rows(known_columns)
         for r in seed:
             r["first_time"] = None
@@ -177,7 +170,7 @@ def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_colum
     for r in prior_rows:
         r.pop(BATCH_COLUMN, None)
     plan = plan_batch(inputs, prior_rows, atomic=atomic, integers=integers, exclude=exclude, partitions=partitions)
-    dataset.ensure_tables(plan.all_rows)
+    dataset.ensure_tables(plan.all_rows, changed={r["table_name"] for r in plan.new_rows})
     judged = plan.judged
     batch = F.lit(batch_id).cast("long")
 
@@ -186,16 +179,20 @@ def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_colum
                              F.col("final_location").alias("location"))
     dataset.write_partition(outcomes, dataset.outcomes_path, batch_id)
 
-    stored_tables = [r["table_name"] for r in
-                     judged.where("outcome = 'stored'").select("table_name").distinct().collect()]
-    dataset.write_tables(judged, plan.all_rows, batch_id, sorted(stored_tables), merge_key=merge_key)
-
+    # The outcome write above filled the batch cache; the remaining writes read it concurrently.
+    tables = sorted({r["table_name"] for r in plan.all_rows})
     dead = (judged.where("outcome = 'dead_letter'")
             .select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "table_name",
                     F.col("final_reason").alias("reason"), F.col("final_location").alias("location"),
                     "raw", record_column().alias("record")))
-    dataset.write_partition(dead, dataset.dead_letter_path, batch_id)
-    dataset.write_registry(batch_id, plan.new_rows)
+    writes = [
+        lambda: dataset.write_tables(judged, plan.all_rows, batch_id, tables, merge_key=merge_key),
+        lambda: dataset.write_partition(dead, dataset.dead_letter_path, batch_id),
+        lambda: dataset.write_registry(batch_id, plan.new_rows),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
     plan.release()
     return (spark.read.schema(dataset.outcomes().schema).parquet(dataset.outcomes_path)
             .where(F.col(BATCH_COLUMN) == batch))
