@@ -470,12 +470,12 @@ def merge_by_event_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest as daily micro-batches, then rewrite each table's small files into fewer files."""
+    """Ingest as weekly batches (each leaving small files per table), then compact every table."""
     from ingestra.plans.maintenance import compact_tables as compact
     ds = new_dataset(spark, "compact")
     kc = known_columns(spark, folder)
-    msgs = messages(spark, folder).withColumn("day", F.to_date("publish_time"))
-    days = sorted(r["day"] for r in msgs.select("day").distinct().collect())
-    for batch_id, day in enumerate(days):
-        I.ingest_batch(I.stream_input(msgs.where(F.col("day") == F.lit(day)).drop("day")), ds, batch_id, kc)
+    msgs = messages(spark, folder).withColumn("week", F.date_trunc("week", "publish_time"))
+    weeks = sorted(r["week"] for r in msgs.select("week").distinct().collect())
+    for batch_id, week in enumerate(weeks):
+        I.ingest_batch(I.stream_input(msgs.where(F.col("week") == F.lit(week)).drop("week")), ds, batch_id, kc)
     return compact(ds)
