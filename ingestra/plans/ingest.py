@@ -51,24 +51,31 @@ def stream_input(messages: DataFrame) -> DataFrame:
 
 
 def sequence(inputs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Drop copies and number messages in judging order with one range shuffle.
-
-    Copies of a message share every order column, so they land in the same
-    range partition and ``dropDuplicates`` on those columns needs no second
-    exchange.  Partitions come out in order, so partition index and position
-    give an increasing ``seq``; the sample behind the range bounds is drawn
-    deterministically, so re-reading the same input gives the same numbers.
+    """Drop copies and number messages in judging order.
+
+    Numbering needs a global order, but only of the order key: the key alone
+    (a few columns per message) is range-partitioned, de-duplicated and
+    numbered, so the range sample and shuffle read no payloads.  Copies of a
+    message share the whole key, so they collapse there.  The numbers then
+    reach the full rows through one hash join on the key, which is also the
+    only shuffle of the payloads; the join's co-partitioning lets the copies
+    be dropped without another exchange.  Partitions of the key come out in
+    order, so partition index and position give an increasing ``seq``; the
+    range bounds come from a deterministic sample, so re-reading the same
+    input gives the same numbers.
     """
-    # One struct key: the range exchange on it also satisfies the clustering that
-    # dropDuplicates needs, so no second (hash) exchange breaks the order.  Without
-    # an explicit count, adaptive execution sizes the partitions (merging only
-    # neighbouring ranges, so the order holds).
+    # One struct key: the range exchange on it also satisfies the clustering
+    # that dropDuplicates needs, so no second exchange breaks the order.
+    # Without an explicit count, adaptive execution sizes the partitions,
+    # merging only neighbouring ranges.
     keyed = inputs.withColumn("_order", F.struct(*ORDER_COLUMNS))
-    ranged = keyed.repartitionByRange(partitions, "_order") if partitions else keyed.repartitionByRange("_order")
-    return (ranged
+    keys = keyed.select("_order")
+    ranged = keys.repartitionByRange(partitions, "_order") if partitions else keys.repartitionByRange("_order")
+    numbered = (ranged.dropDuplicates(["_order"])
+                .sortWithinPartitions("_order")
+                .withColumn("seq", F.monotonically_increasing_id()))
+    return (keyed.join(numbered, "_order")
             .dropDuplicates(["_order"])
-            .sortWithinPartitions("_order")
-            .withColumn("seq", F.monotonically_increasing_id())
             .drop("_order"))
 
 
