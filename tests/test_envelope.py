@@ -1,6 +1,7 @@
 """Per-message checks and typing on small hand-built messages, odd rows included."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,20 @@ def test_conversions(spark):
         "stored", "stored", "dead_letter", "stored", "dead_letter", "stored", "dead_letter"]
     assert vals[2].s == "7" and vals[3].s == "26.0" and vals[4].s == "true"
     assert vals[6].d == 12.5 and vals[10].b is True and vals[14].ls == ["y", "1"]
+
+
+def test_dead_letter_records(spark):
+    from ingestra.operators.routing import format_dead_letters
+    payloads = ['{"table_name":"t","data":{"a":1}}', '{"table_name":"t","data":{"a":"x"}}', "{bad",
+                '{"table_name":"../x","data":{"a":1}}']
+    plan = I.plan_batch(I.stream_input(frame(spark, payloads)), [])
+    rows = {r.message_id: r for r in format_dead_letters(plan.judged).collect()}
+    plan.release()
+    assert set(rows) == {2, 3, 4}
+    mismatch = json.loads(rows[2].record)
+    assert set(mismatch) == {"error", "data", "table"}
+    assert mismatch["error"]["reason"] == "type_mismatch" and mismatch["error"]["location"] == "a"
+    assert mismatch["data"] == {"a": "x"} and mismatch["table"] == "t"
+    malformed = json.loads(rows[3].record)
+    assert malformed["data"] is None and malformed["table"] is None
+    assert json.loads(rows[4].record)["data"] == {"a": 1}
