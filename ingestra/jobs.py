@@ -38,8 +38,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than there are cores.
+
+    A large input is split by the file reader already and is left alone; a
+    small one stored as a single row group would otherwise be parsed by one
+    task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_messages_batch(spark, table_path(folder, "messages"))
+    return spread(read_messages_batch(spark, table_path(folder, "messages")))
 
 
 def known_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +71,13 @@ def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analyzed(spark: SparkSession, folder: str, integers: bool = False, exclude=()) -> DataFrame:
-    return E.analyze_messages(distinct_messages(spark, folder), exclude=exclude, integers=integers)
+    """Analyzed messages, one row per message_id.
+
+    Copies are dropped after parsing: only the analysis columns a report
+    uses reach the de-duplicating shuffle, not the payloads.
+    """
+    df = E.analyze_messages(messages(spark, folder), exclude=exclude, integers=integers)
+    return df.dropDuplicates(["message_id"])
 
 
 def analyzed_in_order(spark: SparkSession, folder: str, integers: bool = False) -> DataFrame:
