@@ -56,10 +56,11 @@ def sequence(inputs: DataFrame, partitions: int | None = None) -> DataFrame:
     Numbering needs a global order, but only of the order key: the key alone
     (a few columns per message) is range-partitioned, de-duplicated and
     numbered, so the range sample and shuffle read no payloads.  Copies of a
-    message share the whole key, so they collapse there.  The numbers then
-    reach the full rows through one hash join on the key, which is also the
-    only shuffle of the payloads; the join's co-partitioning lets the copies
-    be dropped without another exchange.  Partitions of the key come out in
+    message share the whole key, so they collapse there.  The full rows are
+    de-duplicated on the same key (copies collapse map-side first, so a
+    message repeated many times cannot load one task) and the numbers reach
+    them through a join on that key, whose hash partitioning the
+    de-duplication already provides: payloads are shuffled once.  Partitions of the key come out in
     order, so partition index and position give an increasing ``seq``; the
     range bounds come from a deterministic sample, so re-reading the same
     input gives the same numbers.
@@ -74,8 +75,11 @@ def sequence(inputs: DataFrame, partitions: int | None = None) -> DataFrame:
     numbered = (ranged.dropDuplicates(["_order"])
                 .sortWithinPartitions("_order")
                 .withColumn("seq", F.monotonically_increasing_id()))
-    return (keyed.join(numbered, "_order")
-            .dropDuplicates(["_order"])
+    # Copies are dropped before the join: the partial aggregate collapses them
+    # inside each input partition, so even a message repeated a million times
+    # reaches the join as one row per input partition.
+    return (keyed.dropDuplicates(["_order"])
+            .join(numbered, "_order")
             .drop("_order"))
 
 
