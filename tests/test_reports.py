@@ -89,3 +89,30 @@ def test_oracle_sql(spark, small, name):
     def strip(rows):
         return [tuple(v for v in r if ":" not in v) for r in rows]
     assert strip(got) == strip(want)
+
+
+def test_merge_by_event_id_matches_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {r.table_name: (r.rows, r.merged_away) for r in jobs.merge_by_event_id(spark, folder).collect()}
+    msgs = [(r.message_id, r.publish_time, r.payload) for r in jobs.messages(spark, folder).collect()]
+    known = [(r.table_name, r.column_name, r.data_type, r.column_mode) for r in
+             jobs.known_columns(spark, folder).orderBy("table_name", "ordinal_position").collect()]
+    outcomes, _ = model.ingest(msgs, known)
+    seen = {}
+    for mid, pt, payload in msgs:
+        seen.setdefault(mid, (pt, payload))
+    keys = collections.defaultdict(set)
+    stored = collections.Counter()
+    nulls = collections.Counter()
+    for mid in sorted(seen, key=lambda m: (seen[m][0], m)):
+        table, _, outcome, _, _ = outcomes[mid]
+        if outcome != "stored":
+            continue
+        stored[table] += 1
+        value = json.loads(bytes(seen[mid][1]).decode())["data"].get("event_id")
+        if value is None:
+            nulls[table] += 1
+        else:
+            keys[table].add(value if isinstance(value, str) else json.dumps(value))
+    want = {t: (len(keys[t]) + nulls[t], stored[t] - len(keys[t]) - nulls[t]) for t in stored}
+    assert got == want
