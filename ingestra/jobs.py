@@ -38,6 +38,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table.  Feed times are UTC, so days and hours are cut in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark.read.parquet(table_path(folder, name))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than there are cores.
 
@@ -50,19 +56,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spread(read_messages_batch(spark, table_path(folder, "messages")))
 
 
 def known_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "known_columns"))
+    return read_table(spark, folder, "known_columns")
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "export_lines"))
+    return read_table(spark, folder, "export_lines")
 
 
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "dead_letter_messages"))
+    return read_table(spark, folder, "dead_letter_messages")
 
 
 def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
