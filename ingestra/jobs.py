@@ -249,6 +249,10 @@ def find_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return from_plan(spark, folder, lambda p: RT.find_type_conflicts(p.judged), "find-type-conflicts")
 
 
+def conflicts_by_app_version(spark: SparkSession, folder: str) -> DataFrame:
+    return from_plan(spark, folder, lambda p: RT.conflicts_by_app_version(p.judged), "conflicts-by-app-version")
+
+
 def split_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return from_plan(spark, folder, lambda p: RT.split_rejected_rows(p.judged), "split-rejected-rows")
 

@@ -197,3 +197,21 @@ def record_column() -> F.Column:
                             message.alias("message")).alias("error"),
                    data.alias("data"), F.col("table_name").alias("table"))
     return F.to_json(rec, {"ignoreNullFields": "false"})
+
+
+def conflicts_by_app_version(judged: DataFrame) -> DataFrame:
+    """Type conflicts per (table, field, client app_version, field type, column type).
+
+    Ties schema breaks to client releases: each conflicting field of a
+    judged message counts once under the ``app_version`` text it carries
+    (NULL when absent or not a string), with how many of those values could
+    still be converted.
+    """
+    from ingestra.functions.rows import explode_rows
+    df = judged.where(F.col("route").isin("direct", "evolve", "conflict")).withColumn(
+        "app_version", F.expr(f"CASE WHEN {J.kind_of('element_at(data_raw, \"app_version\")')} = 'string'"
+                              " THEN cast(element_at(data_raw, 'app_version') AS string) END"))
+    rows = explode_rows(df, F.expr("filter(judged, x -> x.retyped)"), "x", "table_name", "app_version")
+    return (rows.groupBy("table_name", F.col("x.field").alias("field"), "app_version",
+                         F.col("x.type").alias("field_type"), F.col("x.col.type").alias("column_type"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.col("x.ok").cast("long")).alias("coercible")))

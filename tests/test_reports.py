@@ -116,3 +116,10 @@ def test_merge_by_event_id_matches_brute_force(spark, data_dir):
             keys[table].add(value if isinstance(value, str) else json.dumps(value))
     want = {t: (len(keys[t]) + nulls[t], stored[t] - len(keys[t]) - nulls[t]) for t in stored}
     assert got == want
+
+
+def test_conflicts_by_app_version_add_up(spark, small):
+    by_version = jobs.conflicts_by_app_version(spark, small).collect()
+    conflicts = jobs.find_type_conflicts(spark, small).collect()
+    assert sum(r.messages for r in by_version) == len(conflicts)
+    assert sum(r.coercible for r in by_version) == sum(1 for r in conflicts if r.coercible)
