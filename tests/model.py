@@ -196,6 +196,10 @@ def convert(v, t, mode):
     return convert_scalar(v, t)
 
 
+# Per-message facts of the last ``ingest`` call: table existence, schema comparison, new fields.
+details: dict = {}
+
+
 def ingest(messages, known=(), atomic=False, integers=False, exclude=()):
     """messages: iterable of (message_id, publish_time, payload); known: (table, column, type, mode).
 
@@ -213,14 +217,26 @@ def ingest(messages, known=(), atomic=False, integers=False, exclude=()):
     for mid, pt, payload in messages:
         seen.setdefault(mid, (pt, payload))
     result = {}
+    details.clear()
     for mid in sorted(seen, key=lambda m: (seen[m][0], m)):
         pt, payload = seen[mid]
         a = analyze(payload, exclude, integers)
         table = a["table"]
+        if table is not None:
+            details[mid] = {"exists": table in columns}
         if a["reason"]:
             result[mid] = (table, "invalid", "dead_letter", a["reason"], a["location"])
             continue
         cells = a["cells"]
+        if table in columns:
+            cols = columns[table]
+            details[mid].update(
+                n_fields=len(cells), n_columns=len(cols),
+                same=sorted(f for f, (t, m, _) in cells.items() if cols.get(f) == (t, m)),
+                new=sorted(f for f in cells if f not in cols),
+                retyped=sorted(f for f, (t, m, _) in cells.items() if f in cols and cols[f] != (t, m)))
+        else:
+            details[mid].update(created=sorted(cells))
         if table not in columns:
             route = "create"
             columns[table] = {}
