@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestra.functions import json as J
-from ingestra.operators.registry import TYPE_NAMES
 
 # Registries up to this many columns are broadcast; larger ones use a shuffle join.
 BROADCAST_MAX_COLUMNS = 200_000

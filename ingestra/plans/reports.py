@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingestra.functions import json as J
 from ingestra.functions.types import SPARK_TYPE_NAMES
 from ingestra.operators import registry as R
 from ingestra.operators.routing import converts_sql, registry_by_table
