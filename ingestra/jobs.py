@@ -55,9 +55,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
+def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message table as stored, for jobs that filter it further (filters reach the scan)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spread(read_messages_batch(spark, table_path(folder, "messages")))
+    return read_messages_batch(spark, table_path(folder, "messages"))
+
+
+def messages(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(raw_messages(spark, folder))
 
 
 def known_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,7 +404,7 @@ def retry_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest one batch per UTC day, replay every batch, and read the dataset back."""
     ds = new_dataset(spark, "retry")
     kc = known_columns(spark, folder)
-    msgs = messages(spark, folder).withColumn("day", F.to_date("publish_time"))
+    msgs = raw_messages(spark, folder).withColumn("day", F.to_date("publish_time"))
     days = sorted(r["day"] for r in msgs.select("day").distinct().collect())
     for attempt in range(2):
         for batch_id, day in enumerate(days):
@@ -502,7 +507,7 @@ def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
     from ingestra.plans.maintenance import compact_tables as compact
     ds = new_dataset(spark, "compact")
     kc = known_columns(spark, folder)
-    msgs = messages(spark, folder).withColumn("week", F.date_trunc("week", "publish_time"))
+    msgs = raw_messages(spark, folder).withColumn("week", F.date_trunc("week", "publish_time"))
     weeks = sorted(r["week"] for r in msgs.select("week").distinct().collect())
     for batch_id, week in enumerate(weeks):
         I.ingest_batch(I.stream_input(msgs.where(F.col("week") == F.lit(week)).drop("week")), ds, batch_id, kc)
