@@ -177,7 +177,7 @@ def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_colum
         for r in seed:
             r["first_time"] = None
         dataset.write_registry(-1, seed)
-    prior_rows = [r.asDict() for r in dataset.registry_rows(before_batch=batch_id)]
+    prior_rows = dataset.registry_rows(before_batch=batch_id)
     for r in prior_rows:
         r.pop(BATCH_COLUMN, None)
     plan = plan_batch(inputs, prior_rows, atomic=atomic, integers=integers, exclude=exclude, partitions=partitions)
