@@ -90,7 +90,7 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
             f" 'val', CASE WHEN x.col IS NOT NULL AND x.col.added_seq <= seq THEN {val} END))")
     filled = slot_filled_sql("x.val", "x.col.type", "x.col.mode")
     tag3 = ("transform(_t2, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
-            " 'vt', x.vt, 'v', x.v, 'col', x.col, 'before', x.before, 'own', x.own, 'retyped', x.retyped,"
+            " 'col', x.col, 'before', x.before, 'own', x.own, 'retyped', x.retyped,"
             f" 'val', x.val, 'ok', x.col IS NULL OR x.col.added_seq > seq OR ({filled})))")
     route = ("CASE WHEN reason IS NOT NULL THEN 'invalid'"
              " WHEN created_seq = seq THEN 'create'"
@@ -112,7 +112,10 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
             .withColumn("final_reason", F.expr(final_reason))
             .withColumn("final_location", F.expr(final_location))
             .withColumn("outcome", F.when(F.col("final_reason").isNull(), F.lit("stored"))
-                        .otherwise(F.lit("dead_letter"))))
+                        .otherwise(F.lit("dead_letter")))
+            # The table's column map and the raw cells are not needed once judged.
+            .withColumn("n_columns", F.expr("size(filter(map_values(cols), c -> c.added_seq < seq))"))
+            .drop("cols", "cells"))
 
 
 def outcomes(judged: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def compare_schemas(judged: DataFrame) -> DataFrame:
     df = judged.where(F.col("route").isin("direct", "evolve", "conflict"))
     n_same = F.expr("size(filter(judged, x -> x.before AND NOT x.retyped))")
     n_fields = F.size("judged")
-    n_columns = F.expr("size(filter(map_values(cols), c -> c.added_seq < seq))")
+    n_columns = F.col("n_columns")
     return df.select(
         "message_id", "table_name",
         n_fields.cast("int").alias("n_fields"),
@@ -191,7 +194,9 @@ def record_column() -> F.Column:
     message = F.concat_ws(" ", F.col("final_reason"),
                           F.when(F.col("final_location").isNotNull(),
                                  F.concat(F.lit("at field "), F.col("final_location"))))
-    data = F.expr("CASE WHEN data_raw IS NOT NULL THEN try_variant_get(root, '$.data') END")
+    # Dead letters are few, so their data object is parsed again from the kept body.
+    data = F.expr("CASE WHEN final_reason NOT IN ('bad_encoding', 'malformed_json', 'bad_envelope')"
+                  " THEN try_variant_get(try_parse_json(raw), '$.data') END")
     rec = F.struct(F.struct(F.col("final_reason").alias("reason"), F.col("final_location").alias("location"),
                             message.alias("message")).alias("error"),
                    data.alias("data"), F.col("table_name").alias("table"))
@@ -207,9 +212,11 @@ def conflicts_by_app_version(judged: DataFrame) -> DataFrame:
     still be converted.
     """
     from ingestra.functions.rows import explode_rows
-    df = judged.where(F.col("route").isin("direct", "evolve", "conflict")).withColumn(
-        "app_version", F.expr(f"CASE WHEN {J.kind_of('element_at(data_raw, \"app_version\")')} = 'string'"
-                              " THEN cast(element_at(data_raw, 'app_version') AS string) END"))
+    version = "try_variant_get(try_parse_json(raw), '$.data.app_version')"
+    df = (judged.where(F.col("route").isin("direct", "evolve", "conflict")
+                       & F.expr("exists(judged, x -> x.retyped)"))
+          .withColumn("app_version", F.expr(f"CASE WHEN {J.kind_of(version)} = 'string'"
+                                            f" THEN cast({version} AS string) END")))
     rows = explode_rows(df, F.expr("filter(judged, x -> x.retyped)"), "x", "table_name", "app_version")
     return (rows.groupBy("table_name", F.col("x.field").alias("field"), "app_version",
                          F.col("x.type").alias("field_type"), F.col("x.col.type").alias("column_type"))

@@ -148,9 +148,12 @@ def plan_batch(inputs: DataFrame, prior_rows: list[dict], atomic: bool = False,
     """Sequence, analyze and judge one batch against ``prior_rows`` (no writes)."""
     spark = inputs.sparkSession
     analyzed = analyze_messages(sequence(inputs, partitions), exclude=exclude, integers=integers)
+    # Only what judging and writing need is cached: the body once (as ``raw``)
+    # and the typed cells, not the payload, parsed root and field analysis.
+    kept = [c for c in INPUT_COLUMNS if c != "payload"]
     analyzed = analyzed.select(
-        *INPUT_COLUMNS, "seq", "bad_encoding", "text", "raw", "root", "data_raw", "table_name",
-        "tn_kind", "tn_text", "fields", "cells", "reason", "location").persist(StorageLevel.MEMORY_AND_DISK)
+        *kept, "seq", "bad_encoding", "raw", "table_name", "cells", "reason", "location",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     new_rows = _new_column_rows(analyzed, prior_rows, atomic)
     reg = registry_frame(spark, prior_rows, new_rows)
     judged = judge(analyzed, reg, atomic=atomic, registry_columns=len(prior_rows) + len(new_rows))
