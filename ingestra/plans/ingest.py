@@ -2,17 +2,20 @@
 
 One batch runs as:
 
-1. ``sequence``: one range shuffle on the judging order drops broker
-   redeliveries and numbers the messages (``seq``).
+1. ``sequence``: a range shuffle of the judging-order key alone numbers the
+   messages (``seq``); the full rows are de-duplicated (copies collapse
+   map-side) and joined to their numbers, so payloads are shuffled once.
 2. ``analyze_messages``: decode, parse, name checks, typing; per message, no
-   shuffle.  Persisted, because several jobs read it.
+   shuffle.  The body and typed cells are persisted, because several jobs
+   read them.
 3. Registry: the columns the batch adds, from a map-side-combined aggregate
    (or the atomic fold).  Only this schema-sized result reaches the Spark
    driver, which issues the DDL.
 4. ``judge``: every message against the columns that existed just before it,
    through a broadcast of the per-table registry.
-5. Writes: the outcome log, one partition overwrite per destination table, the
-   dead letters and the batch's registry rows, all under ``ingest_batch_id``.
+5. Writes: the outcome log first (it fills the cache), then concurrently one
+   partition overwrite per destination table, the dead letters and the
+   batch's registry rows, all under ``ingest_batch_id``.
 
 Replaying a batch id overwrites exactly what it wrote before, so a retried
 batch stores nothing twice.
