@@ -104,8 +104,9 @@ def new_dataset(spark: SparkSession, name: str) -> Dataset:
 
 
 def plan(spark: SparkSession, folder: str, atomic: bool = False) -> I.BatchPlan:
+    """Judge the feed without writing; reports read the judgement once, so it is not cached."""
     return I.plan_batch(I.stream_input(messages(spark, folder)), I.seed_rows(known_columns(spark, folder)),
-                        atomic=atomic)
+                        atomic=atomic, cache_judged=False)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -147,8 +147,12 @@ def registry_frame(spark: SparkSession, prior_rows: list[dict], new_rows: list[d
 
 
 def plan_batch(inputs: DataFrame, prior_rows: list[dict], atomic: bool = False, integers: bool = False,
-               exclude: Sequence[str] = (), partitions: int | None = None) -> BatchPlan:
-    """Sequence, analyze and judge one batch against ``prior_rows`` (no writes)."""
+               exclude: Sequence[str] = (), partitions: int | None = None,
+               cache_judged: bool = True) -> BatchPlan:
+    """Sequence, analyze and judge one batch against ``prior_rows`` (no writes).
+
+    ``cache_judged=False`` suits callers that read the judgement only once.
+    """
     spark = inputs.sparkSession
     analyzed = analyze_messages(sequence(inputs, partitions), exclude=exclude, integers=integers)
     # Only what judging and writing need is cached: the body once (as ``raw``)
@@ -160,7 +164,8 @@ def plan_batch(inputs: DataFrame, prior_rows: list[dict], atomic: bool = False,
     new_rows = _new_column_rows(analyzed, prior_rows, atomic)
     reg = registry_frame(spark, prior_rows, new_rows)
     judged = judge(analyzed, reg, atomic=atomic, registry_columns=len(prior_rows) + len(new_rows))
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache_judged:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     return BatchPlan(analyzed, judged, prior_rows, new_rows)
 
 
