@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestra.llm.simhash import near_duplicate_groups
 from ingestra.llm.token_counts import token_count
 from ingestra.llm.tree_codec import decode_bpe, encode_bpe
 
@@ -43,3 +44,9 @@ def encoding_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                     F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document: three-word shingles, two bits apart."""
+    return (near_duplicate_groups(documents(spark, folder), shingle_words=3, max_distance=2)
+            .withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")))

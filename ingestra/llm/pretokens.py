@@ -31,6 +31,11 @@ def chunks(text: str) -> list[str]:
     return [first, *parts] if first else parts
 
 
+def is_word(chunk: str) -> bool:
+    """Whether a chunk is letters after at most one space, which is a single match of SPLIT."""
+    return chunk.isalpha() or (chunk[:1] == " " and chunk[1:].isalpha())
+
+
 class Remembered(dict):
     """A bounded memory of ``answer(key)``; emptied when full, so its size never follows the data."""
 

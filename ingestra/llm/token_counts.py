@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ingestra.llm.pretokens import SPLIT, Remembered, chunks
+from ingestra.llm.pretokens import SPLIT, Remembered, chunks, is_word
 
 
 def byte_symbols() -> dict[int, str]:
@@ -41,7 +41,7 @@ class MergeCounter:
         # The library takes an added token's string inside a text as that one token.
         self._added = [t["content"] for t in added]
         self._words = Remembered(self._count_word)
-        self._chunks = Remembered(lambda chunk: sum(map(self._words.__getitem__, SPLIT.findall(chunk))))
+        self._chunks = Remembered(self._count_chunk)
 
     def count(self, text: str | None) -> int:
         """Tokens of a text; null counts as empty."""
@@ -52,6 +52,9 @@ class MergeCounter:
             parts = cut
         return specials + sum(sum(map(self._chunks.__getitem__, chunks(part))) for part in parts)
 
+    def _count_chunk(self, chunk: str) -> int:
+        return self._count_word(chunk) if is_word(chunk) else sum(map(self._words.__getitem__, SPLIT.findall(chunk)))
+
     def _count_word(self, word: str) -> int:
         """Merge the lowest-ranked neighbours until none is left; ties go to the leftmost pair."""
         symbols = list(map(self._byte_ids.__getitem__, word.encode()))

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ingestra.llm.pretokens import SPLIT, Remembered, chunks
+from ingestra.llm.pretokens import SPLIT, Remembered, chunks, is_word
 
-LEAF_BYTES = 16
+LEAF_BYTES = 32
+_BYTES = [bytes([b]) for b in range(256)]
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -38,12 +39,17 @@ class TreeEncoder:
         self._ranks, self._leaf = ranks, leaf
         self._fits = Remembered(lambda pair: self._merge(b"".join(pair)) == list(pair))
         self._words = Remembered(self._encode_word)
-        self._chunks = Remembered(lambda chunk: b"".join(map(self._words.__getitem__, SPLIT.findall(chunk))))
+        self._chunks = Remembered(self._encode_chunk)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as 32-bit integers; null counts as empty."""
         return b"".join(map(self._chunks.__getitem__, chunks(text or "")))
 
+    def _encode_chunk(self, chunk: str) -> bytes:
+        if is_word(chunk):
+            return self._encode_word(chunk)
+        return b"".join(map(self._words.__getitem__, SPLIT.findall(chunk)))
+
     def _encode_word(self, word: str) -> bytes:
         data = word.encode()
         tokens = [data] if data in self._ranks else self._reduce(data)
@@ -68,7 +74,7 @@ class TreeEncoder:
     def _merge(self, data: bytes) -> list[bytes]:
         """Join the lowest-ranked neighbours, leftmost first, until none has a rank."""
         rank_of, none = self._ranks.get, len(self._ranks) + 1
-        parts = [data[i:i + 1] for i in range(len(data))]
+        parts = list(map(_BYTES.__getitem__, data))
         ranks = [rank_of(data[i:i + 2], none) for i in range(len(data) - 1)]
         while ranks and (lowest := min(ranks)) < none:
             i = ranks.index(lowest)
