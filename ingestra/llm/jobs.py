@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestra.llm.language_id import identify_language, train_language_models
 from ingestra.llm.simhash import near_duplicate_groups
 from ingestra.llm.token_counts import token_count
 from ingestra.llm.tree_codec import decode_bpe, encode_bpe
+from ingestra.llm.toxicity import toxicity_score, train_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +52,26 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document: three-word shingles, two bits apart."""
     return (near_duplicate_groups(documents(spark, folder), shingle_words=3, max_distance=2)
             .withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three of four folds."""
+    docs, held_out = documents(spark, folder), _fold(4) == 2
+    models = train_language_models(docs.where(~held_out).select("text", "lang"))
+    return (docs.select("doc_id", held_out.alias("held_out"), identify_language(docs, F.col("text"), models).alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"),
+                    F.col("found.confidence").alias("score"), F.col("found.rejected").alias("rejected")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of four of five folds."""
+    docs, held_out = documents(spark, folder), _fold(5) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = train_toxicity(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs, F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
