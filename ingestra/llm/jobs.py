@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestra.llm.language_id import identify_language, train_language_models
+from ingestra.llm.quality import judge_quality
+from ingestra.llm.secrets import KINDS, dismissal_limits, secret_spans
 from ingestra.llm.simhash import near_duplicate_groups
 from ingestra.llm.token_counts import token_count
 from ingestra.llm.tree_codec import decode_bpe, encode_bpe
@@ -75,3 +77,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs, F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts behind the quality rules for every document, and whether it is kept."""
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
+    return judge_quality(documents(spark, folder)).select("doc_id", *(F.col("quality")[n].alias(n) for n in names))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts and a digest of the known forms, and all spans."""
+    docs = documents(spark, folder)
+    kinds = F.array(*map(F.lit, KINDS))
+    known = F.filter("found", lambda x: x["kind"] < KINDS.index("random"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(
+        ":", F.get(kinds, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == KINDS.index(kind))).cast("bigint")
+    return (docs.select("doc_id", secret_spans(F.col("text"), dismissal_limits(docs)).alias("found"))
+            .select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS[:3]),
+                    F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")))
