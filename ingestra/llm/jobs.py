@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestra.llm.decontamination import leaked_items
 from ingestra.llm.language_id import identify_language, train_language_models
 from ingestra.llm.quality import judge_quality
 from ingestra.llm.secrets import KINDS, dismissal_limits, secret_spans
 from ingestra.llm.simhash import near_duplicate_groups
+from ingestra.llm.substrings import remove_repeated_passages
 from ingestra.llm.token_counts import token_count
 from ingestra.llm.tree_codec import decode_bpe, encode_bpe
 from ingestra.llm.toxicity import toxicity_score, train_toxicity
@@ -96,3 +98,27 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", secret_spans(F.col("text"), dismissal_limits(docs)).alias("found"))
             .select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS[:3]),
                     F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 35 words that also occur elsewhere, and a digest of the rest."""
+    return (remove_repeated_passages(documents(spark, folder), window=35)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark's items; they are plain passages, so the first half of the words is the question."""
+    words = F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")
+    half = F.ceil(F.size(words) / 2).cast("int")
+    part = lambda start, size: F.array_join(F.slice(words, start, size), " ")
+    return spark.read.parquet(f"{folder}/benchmark.parquet").select(
+        "item_id", part(F.lit(1), half).alias("question"), part(half + 1, F.size(words)).alias("answer"))
+
+
+def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it was found."""
+    docs = documents(spark, folder)
+    return (docs.select("doc_id", F.explode_outer(leaked_items(F.col("text"), benchmark_items(spark, folder))).alias("leak"))
+            .where("leak IS NOT NULL")
+            .select("doc_id", F.col("leak.item_id").cast("bigint").alias("item_id"), "leak.score",
+                    "leak.question_overlap", "leak.answer_overlap"))

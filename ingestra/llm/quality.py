@@ -106,9 +106,8 @@ def _with_factor(moments: DataFrame, keys: list[str]) -> DataFrame:
 def estimate_groups(stats: DataFrame, core: float = 0.75, steps: int = 3, min_rows: int = 50) -> DataFrame:
     """Minimum-covariance-determinant estimates per group: ``(group, fit, scale)``.
 
-    ``stats`` has ``lang``, ``source`` and one column per statistic.  A group is a
-    language and source, or the whole language for sources with fewer than
-    ``min_rows`` texts.  Two starts are refined, each step keeping the share
+    ``stats`` has ``groups``, the keys a text counts for, and one column per
+    statistic.  Groups with fewer than ``min_rows`` texts get no estimate.  Two starts are refined, each step keeping the share
     ``core`` of the texts nearest to the last estimate; the start that ends with
     the smaller determinant wins.  ``scale`` makes the median distance that of
     normal data.
@@ -120,8 +119,7 @@ def estimate_groups(stats: DataFrame, core: float = 0.75, steps: int = 3, min_ro
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    own, shared = group_keys(F.col("lang"), F.col("source"))
-    rows = stored(stats.select(F.explode(F.array(own, shared)).alias("group"), *_NAMES), "text-statistics")
+    rows = stored(stats.select(F.explode_outer("groups").alias("group"), *_NAMES).where("group IS NOT NULL"), "text-statistics")
     vector = [F.col(name) for name in _NAMES]
     large = rows.groupBy("group").agg(
         F.count("*").alias("n"), *(F.percentile_approx(name, 0.5, 1000).alias(f"c{i}") for i, name in enumerate(_NAMES)))
@@ -166,11 +164,11 @@ def judge_quality(docs: DataFrame, cutoff: float = 60.0, text_col: str = "text",
     """
     judged = docs.withColumn(verdict_col, text_statistics(F.col(text_col)))
     stats = F.col(verdict_col)
-    passed = judged.select(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), stats.alias("stats"))
-    passed = passed.where(~fails_base_rules(F.col("stats")))
-    fits = estimate_groups(passed.select("lang", "source", *(
-        value.alias(name) for name, value in zip(_NAMES, _vector(F.col("stats"))))))
     own, shared = group_keys(F.col(lang_col), F.col(source_col))
+    # Failed texts get no group; a filter on the counts would make Spark count every text twice.
+    groups = F.when(~fails_base_rules(stats), F.array(own, shared))
+    fits = estimate_groups(judged.select(groups.alias("groups"), *(
+        value.alias(name) for name, value in zip(_NAMES, _vector(stats)))))
     fit_of = lambda name: fits.select(F.col("group").alias(f"__{name}_group"), F.struct("fit", "scale").alias(f"__{name}_fit"))
     found = (judged.join(fit_of("own"), own == F.col("__own_group"), "left")
              .join(fit_of("shared"), shared == F.col("__shared_group"), "left"))
