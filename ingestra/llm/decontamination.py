@@ -3,9 +3,10 @@
 The test items are the index and the training texts are the queries.  Every text
 is cut into overlapping passages long enough to hold any item whole.  An item's
 BM25 score for a passage is taken relative to the score of the item itself, so
-one threshold suits short and long items.  Block-max WAND finds every item above
-the threshold without scoring the others: a passage whose terms could not reach
-it together is skipped at once.  An item found this way counts as leaked when the
+one threshold suits short and long items.  As in block-max WAND, postings carry the
+largest impact of each block of items, and an item is scored only when its
+block's largest impacts reach the threshold together; a passage's blocks are
+tested at once, so no cursors move and nothing above the threshold is missed.  An item found this way counts as leaked when the
 word sequences of both its question and its answer are in the passage.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import islice
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"\w+")
-_BLOCK = 32
+_BLOCK = 8
 _K1, _B = 1.2, 0.75
 LEAKS = "array<struct<item_id:string,score:double,question_overlap:double,answer_overlap:double>>"
 
@@ -41,62 +42,39 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[str, str, str]], threshold: float, overlap: float, shingle_words: int):
         self._threshold, self._overlap, self._size = threshold, overlap, shingle_words
-        self._ids, self._parts, bags = [], [], []
-        for item_id, question, answer in items:
-            parts = [terms(question), terms(answer)]
-            if parts[0] or parts[1]:
-                self._ids.append(item_id)
-                self._parts.append([_shingles(part, shingle_words) for part in parts])
-                bags.append(Counter(parts[0] + parts[1]))
+        parts = [(item_id, [terms(question), terms(answer)]) for item_id, question, answer in items]
+        # Items of like length have like impacts, so sorting makes the blocks' maxima tight.
+        parts = sorted((x for x in parts if any(x[1])), key=lambda x: sum(map(len, x[1])))
+        self._ids = [item_id for item_id, _ in parts]
+        self._parts = [[_shingles(part, shingle_words) for part in both] for _, both in parts]
+        bags = [Counter(question + answer) for _, (question, answer) in parts]
         lengths = [sum(bag.values()) for bag in bags]
         self.passage_words = 2 * max(lengths, default=1)
         average = sum(lengths) / max(1, len(lengths))
         known = Counter(term for bag in bags for term in bag)
         rarity = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in known.items()}
-        postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        self._terms = {term: i for i, term in enumerate(known)}
+        self._impacts: list[dict[int, float]] = []
+        self._block_max = np.zeros((len(known), len(bags) // _BLOCK + 1), np.float32)
         for item, (bag, length) in enumerate(zip(bags, lengths)):
-            impacts = {term: rarity[term] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * length / average)) for term, n in bag.items()}
+            impacts = {self._terms[term]: rarity[term] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * length / average))
+                       for term, n in bag.items()}
             whole = sum(impacts.values())
-            for term, impact in impacts.items():
-                postings[term].append((item, impact / whole))
-        self._postings = dict(postings)
-        self._block_max = {term: [max(impact for _, impact in found[i:i + _BLOCK]) for i in range(0, len(found), _BLOCK)]
-                           for term, found in postings.items()}
-        self._most = {term: max(blocks) for term, blocks in self._block_max.items()}
-
-    def retrieve(self, query: set[str]) -> list[tuple[int, float]]:
-        """Every item whose relative score for the query terms reaches the threshold, by block-max WAND."""
-        found, limit = [], self._threshold - 1e-9
-        lists = [(self._postings[t], self._block_max[t], self._most[t]) for t in query if t in self._postings]
-        cursors = [[postings[0][0], 0, i] for i, (postings, _, _) in enumerate(lists)]  # item, position, list
-
-        def advance(cursor: list[int], item: int) -> None:
-            postings, at = lists[cursor[2]][0], cursor[1]
-            while at < len(postings) and postings[at][0] < item:
-                block_end = min((at // _BLOCK + 1) * _BLOCK, len(postings))
-                at = block_end if postings[block_end - 1][0] < item else at + 1
-            cursor[0], cursor[1] = (postings[at][0] if at < len(postings) else len(self._ids)), at
-
-        while True:
-            cursors = sorted(c for c in cursors if c[0] < len(self._ids))
-            bound, pivot = 0.0, None
-            for place, cursor in enumerate(cursors):
-                bound += lists[cursor[2]][2]
-                if bound >= limit:
-                    pivot = cursor[0]
-                    break
-            if pivot is None:
-                return found
-            behind = [c for c in cursors if c[0] <= pivot]
-            for cursor in behind:
-                advance(cursor, pivot)
-            here = [c for c in behind if c[0] == pivot]
-            if sum(lists[c[2]][1][c[1] // _BLOCK] for c in here) >= limit:
-                score = sum(lists[c[2]][0][c[1]][1] for c in here)
-                if score >= limit:
-                    found.append((pivot, score))
-            for cursor in here:
-                advance(cursor, pivot + 1)
+            self._impacts.append({term: impact / whole for term, impact in impacts.items()})
+            for term, impact in self._impacts[-1].items():
+                self._block_max[term, item // _BLOCK] = max(self._block_max[term, item // _BLOCK], impact)
+
+    def retrieve(self, query: set[int]) -> list[tuple[int, float]]:
+        """Every item whose relative score for the query's terms reaches the threshold."""
+        bounds = self._block_max[list(query)].sum(axis=0)
+        found = []
+        for block in np.flatnonzero(bounds >= self._threshold - 1e-4).tolist():
+            for item in range(block * _BLOCK, min((block + 1) * _BLOCK, len(self._ids))):
+                impacts = self._impacts[item]
+                score = sum(impacts[term] for term in impacts.keys() & query)
+                if score >= self._threshold - 1e-9:
+                    found.append((item, score))
+        return found
 
     def leaks(self, text: str | None) -> list[dict]:
         """The leaked items of a whole text, each once with its best passage's figures."""
@@ -104,15 +82,11 @@ class ItemIndex:
         if not words or not self._ids:
             return []
         size, step = self.passage_words, self.passage_words // 2
-        most = np.fromiter(map(self._most.get, words, [0.0] * len(words)), float, len(words))
-        sums = np.concatenate([[0.0], np.cumsum(most)])
-        starts = np.arange(0, max(1, len(words) - step), step)
-        bounds = sums[np.minimum(starts + size, len(words))] - sums[starts]
+        known = list(map(self._terms.get, words))
         best: dict[int, dict] = {}
-        for start in starts[bounds >= self._threshold - 1e-6].tolist():
-            passage = words[start:start + size]
-            inside = None
-            for item, score in self.retrieve(set(passage)):
+        for start in range(0, max(1, len(words) - step), step):
+            inside, passage = None, words[start:start + size]
+            for item, score in self.retrieve(set(known[start:start + size]) - {None}):
                 inside = inside or {n: _shingles(passage, n) for n in range(1, self._size + 1)}
                 shares = []
                 for part in self._parts[item]:
@@ -125,7 +99,7 @@ class ItemIndex:
 
 
 def leaked_items(text: Column, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8,
-                 shingle_words: int = 5, index_items: int = 20_000) -> Column:
+                 shingle_words: int = 5, index_items: int = 1_000) -> Column:
     """The test items that each whole text of a column contains, as an array of structs.
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  An item is leaked when
