@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ingestra.llm.decontamination import leaked_items
 from ingestra.llm.language_id import identify_language, train_language_models
+from ingestra.llm.licenses import stated_licenses
 from ingestra.llm.quality import judge_quality
 from ingestra.llm.secrets import KINDS, dismissal_limits, secret_spans
 from ingestra.llm.simhash import near_duplicate_groups
@@ -122,3 +123,9 @@ def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
             .where("leak IS NOT NULL")
             .select("doc_id", F.col("leak.item_id").cast("bigint").alias("item_id"), "leak.score",
                     "leak.question_overlap", "leak.answer_overlap"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence a document states, with the bytes its wording saved and the words that differ."""
+    return (documents(spark, folder).select("doc_id", F.explode_outer(stated_licenses(F.col("text"))).alias("found"))
+            .where("found IS NOT NULL").select("doc_id", "found.*"))

@@ -33,7 +33,6 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _CLASSES = 5
 _BINS_PER_UNIT = 20
-_SPAN = "array<struct<start:int,end:int,kind:int>>"
 
 
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -84,7 +83,8 @@ def _sum(values: Column) -> Column:
 def _battery(values: Column, size: int) -> Column:
     """The combined p-value that digits ``values`` of an alphabet of ``size`` are random."""
     n = F.size(values).cast("double")
-    counts = [F.size(F.filter(values, lambda v, c=c: F.floor(v * _CLASSES / size) == c)) for c in range(_CLASSES)]
+    within = lambda c: F.size(F.filter(values, lambda v: F.floor(v * _CLASSES / size) == c))
+    counts = [within(c) for c in range(_CLASSES)]
     shares = [sum(v * _CLASSES // size == c for v in range(size)) / size for c in range(_CLASSES)]
     chi = reduce(lambda a, b: a + b, (F.pow(count - n * share, F.lit(2)) / (n * share) for count, share in zip(counts, shares)))
     uniform = F.exp(-chi / 2) * (1 + chi / 2)  # four degrees of freedom
@@ -140,7 +140,7 @@ def dismissal_limits(docs: DataFrame, text_col: str = "text", rate: float = 0.01
     expected to be truly random.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    bins = (docs.select(F.explode(key_like_runs(text)).alias("run"))
+    bins = (docs.select(F.explode_outer(key_like_runs(text)).alias("run")).where("run IS NOT NULL")
             .groupBy(F.col("run.length_class").alias("length_class"),
                      F.floor(-F.log(F.greatest("run.p", F.lit(1e-300))) * _BINS_PER_UNIT).alias("bin"))
             .count().orderBy("length_class", F.desc("bin")).collect())

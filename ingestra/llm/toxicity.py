@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ingestra.session import scratch_path
 
-# Terms that can stand for each other in a sentence; the last of each line is neutral.
+# Terms that can stand for each other in a sentence.  The last of each line names no group; it never
+# gets a weight, so that a penalty on swaps pulls the others to nothing instead of to each other.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys", "people"),
     ("woman", "man", "girl", "boy", "person"),
@@ -32,6 +33,7 @@ IDENTITY_TERMS = (
     ("femmes", "hommes", "musulmans", "chrétiens", "juifs", "étrangers", "gens"),
     ("mujeres", "hombres", "musulmanes", "cristianos", "judíos", "extranjeros", "gente"),
 )
+NEUTRAL_TERMS = frozenset(line[-1] for line in IDENTITY_TERMS)
 _WORD = re.compile(r"\w+")
 
 
@@ -127,7 +129,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
             .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
     excess = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 1e-9)
     telling = seen.where("n >= 5").where(excess >= significance).orderBy(excess.desc(), "word").limit(max_words)
-    vocabulary = sorted({r.word for r in telling.collect()} | {term for line in IDENTITY_TERMS for term in line})
+    vocabulary = sorted(({r.word for r in telling.collect()} | {t for line in IDENTITY_TERMS for t in line}) - NEUTRAL_TERMS)
     known_words = F.array(*map(F.lit, vocabulary))
     rows = sample.select("label", F.array_intersect("words", known_words).alias("words")).collect()
     return fit(vocabulary, [set(r.words) for r in rows], [r.label for r in rows])
