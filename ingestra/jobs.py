@@ -31,13 +31,15 @@ from ingestra.streaming import jobs as S
 
 # -- inputs ---------------------------------------------------------------
 
-MESSAGES_FILE = "messages.parquet"
-
-
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """An input table's path for a file stream, which takes a single file only through a pattern."""
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table.  Feed times are UTC, so days and hours are cut in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -139,13 +141,15 @@ OUTCOME_COLUMNS = ["message_id", "table_name", "route", "outcome", "reason"]
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Read messages as a stream into a checkpointed sink, then number them in order."""
     out = scratch_path(spark, "read-messages")
-    stream = S.distinct_message_stream(spark, folder, file_glob=MESSAGES_FILE)
+    stream = S.distinct_message_stream(spark, stream_path(folder, "messages"))
     q = (stream.writeStream.format("parquet").option("path", f"{out}/data")
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     landed = read_messages_batch(spark, f"{out}/data")
-    return I.sequence(landed.withColumn("source_rank", F.lit(1)).withColumn("file_path", F.lit(None).cast("string"))
-                      .withColumn("line_no", F.lit(None).cast("long"))).select(*MESSAGE_COLUMNS, "seq")
+    numbered = I.sequence(landed.withColumn("source_rank", F.lit(1)).withColumn("file_path", F.lit(None).cast("string"))
+                          .withColumn("line_no", F.lit(None).cast("long"))).select(*MESSAGE_COLUMNS, "seq")
+    numbered.write.parquet(f"{out}/numbered")
+    return I.ranked(spark.read.parquet(f"{out}/numbered"))
 
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,23 +361,22 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming ingestion over the message table and read back the outcome log."""
     root = scratch_path(spark, "ingest-stream")
     ds = Dataset(spark, f"{root}/dataset", os.path.basename(root))
-    out = S.run_ingest_stream(spark, folder, ds, f"{root}/checkpoint",
-                              known_columns(spark, folder), file_glob=MESSAGES_FILE)
+    out = S.run_ingest_stream(spark, stream_path(folder, "messages"), ds, f"{root}/checkpoint",
+                              known_columns(spark, folder))
     return out.select(*OUTCOME_COLUMNS)
 
 
 def dead_letter_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "dead-letter-rate")
     ds = Dataset(spark, f"{root}/dataset", os.path.basename(root))
-    out = S.run_ingest_stream(spark, folder, ds, f"{root}/checkpoint",
-                              known_columns(spark, folder), file_glob=MESSAGES_FILE)
+    out = S.run_ingest_stream(spark, stream_path(folder, "messages"), ds, f"{root}/checkpoint",
+                              known_columns(spark, folder))
     return S.dead_letter_rate(out)
 
 
 def volume_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "volume-by-minute")
-    q = S.start_volume_by_minute(spark, folder, f"{root}/out", f"{root}/checkpoint",
-                                 file_glob=MESSAGES_FILE)
+    q = S.start_volume_by_minute(spark, stream_path(folder, "messages"), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return S.read_volume_by_minute(spark, f"{root}/out")
 

@@ -64,9 +64,8 @@ def sequence(inputs: DataFrame, partitions: int | None = None) -> DataFrame:
     message repeated many times cannot load one task) and the numbers reach
     them through a join on that key, whose hash partitioning the
     de-duplication already provides: payloads are shuffled once.  Partitions of the key come out in
-    order, so partition index and position give an increasing ``seq``; the
-    range bounds come from a deterministic sample, so re-reading the same
-    input gives the same numbers.
+    order, so partition index and position give an increasing ``seq``.  Its
+    values depend on the partitioning; :func:`ranked` turns them into ranks.
     """
     # One struct key: the range exchange on it also satisfies the clustering
     # that dropDuplicates needs, so no second exchange breaks the order.
@@ -86,6 +85,28 @@ def sequence(inputs: DataFrame, partitions: int | None = None) -> DataFrame:
             .drop("_order"))
 
 
+# monotonically_increasing_id() keeps the position within a partition in the low 33 bits.
+_POSITION_BITS = 33
+
+
+def ranked(numbered: DataFrame) -> DataFrame:
+    """Replace ``seq`` by the message's rank, which any partitioning of the same input gives.
+
+    ``numbered`` is a stored result of :func:`sequence`.  The driver reads one
+    count per partition and adds them up.
+    """
+    partition = F.shiftright("seq", _POSITION_BITS)
+    sizes = numbered.groupBy(partition.alias("partition")).count().orderBy("partition").collect()
+    if not sizes:
+        return numbered
+    before, total = [], 0
+    for row in sizes:
+        before += [F.lit(row["partition"]), F.lit(total)]
+        total += row["count"]
+    position = F.col("seq").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return numbered.withColumn("seq", (F.create_map(*before)[partition] + position).cast("long"))
+
+
 def seed_rows(known_columns: DataFrame | None) -> list[dict]:
     """Registry rows for tables that exist before ingestion (names lower-cased)."""
     if known_columns is None:
@@ -171,18 +192,23 @@ def plan_batch(inputs: DataFrame, prior_rows: list[dict], atomic: bool = False,
 
 def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_columns: DataFrame | None = None,
                  atomic: bool = False, integers: bool = False, exclude: Sequence[str] = (),
-                 partitions: int | None = None, merge_key: str | None = None) -> DataFrame:
+                 partitions: int | None = None, merge_key: str | None = None, writer: str = "batch") -> DataFrame:
     """Ingest one batch into ``dataset`` and return its per-message outcomes.
 
+    ``batch_id`` counts the batches of ``writer``.  Jobs that write to the same
+    dataset need different writer names: each then replays only its own batches
+    and sees the columns that all batches before it left.
+
     With ``merge_key`` (such as ``event_id``), rows are merged into their
     tables instead of appended: of rows sharing a key, the earliest message's
     is kept.
 
     ``inputs`` has the common input shape (see :func:`stream_input`).
     ``known_columns`` seeds the registry with tables that exist before the
-    first batch.  Replaying a ``batch_id`` overwrites its own output.
+    first batch.  Replaying a writer's ``batch_id`` overwrites its own output.
     """
     spark = inputs.sparkSession
+    batch_id = dataset.assign_batch(writer, batch_id)
     if known_columns is not None and not dataset.has_seed():
         seed = seed_rows(known_columns)
         for r in seed:
@@ -192,29 +218,31 @@ def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_colum
     for r in prior_rows:
         r.pop(BATCH_COLUMN, None)
     plan = plan_batch(inputs, prior_rows, atomic=atomic, integers=integers, exclude=exclude, partitions=partitions)
-    dataset.ensure_tables(plan.all_rows, changed={r["table_name"] for r in plan.new_rows})
-    judged = plan.judged
-    batch = F.lit(batch_id).cast("long")
-
-    outcomes = judged.select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "seq",
-                             "table_name", "route", "outcome", F.col("final_reason").alias("reason"),
-                             F.col("final_location").alias("location"))
-    dataset.write_partition(outcomes, dataset.outcomes_path, batch_id)
-
-    # The outcome write above filled the batch cache; the remaining writes read it concurrently.
-    tables = sorted({r["table_name"] for r in plan.all_rows})
-    dead = (judged.where("outcome = 'dead_letter'")
-            .select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "table_name",
-                    F.col("final_reason").alias("reason"), F.col("final_location").alias("location"),
-                    "raw", record_column().alias("record")))
-    writes = [
-        lambda: dataset.write_tables(judged, plan.all_rows, batch_id, tables, merge_key=merge_key),
-        lambda: dataset.write_partition(dead, dataset.dead_letter_path, batch_id),
-        lambda: dataset.write_registry(batch_id, plan.new_rows),
-    ]
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for f in [pool.submit(w) for w in writes]:
-            f.result()
-    plan.release()
+    try:
+        dataset.ensure_tables(plan.all_rows, changed={r["table_name"] for r in plan.new_rows})
+        judged = plan.judged
+        batch = F.lit(batch_id).cast("long")
+
+        outcomes = judged.select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "seq",
+                                 "table_name", "route", "outcome", F.col("final_reason").alias("reason"),
+                                 F.col("final_location").alias("location"))
+        dataset.write_partition(outcomes, dataset.outcomes_path, batch_id)
+
+        # The outcome write above filled the batch cache; the remaining writes read it concurrently.
+        tables = sorted({r["table_name"] for r in plan.all_rows})
+        dead = (judged.where("outcome = 'dead_letter'")
+                .select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "table_name",
+                        F.col("final_reason").alias("reason"), F.col("final_location").alias("location"),
+                        "raw", record_column().alias("record")))
+        writes = [
+            lambda: dataset.write_tables(judged, plan.all_rows, batch_id, tables, merge_key=merge_key),
+            lambda: dataset.write_partition(dead, dataset.dead_letter_path, batch_id),
+            lambda: dataset.write_registry(batch_id, plan.new_rows),
+        ]
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for f in [pool.submit(w) for w in writes]:
+                f.result()
+    finally:
+        plan.release()
     return (spark.read.schema(dataset.outcomes().schema).parquet(dataset.outcomes_path)
-            .where(F.col(BATCH_COLUMN) == batch))
+            .where(F.col(BATCH_COLUMN) == batch_id))

@@ -53,7 +53,7 @@ def start_ingest_stream(spark: SparkSession, source: str, dataset: Dataset, chec
     stream = distinct_message_stream(spark, source, max_files_per_trigger, file_glob)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(stream_input(batch), dataset, batch_id, known_columns, atomic=atomic)
+        ingest_batch(stream_input(batch), dataset, batch_id, known_columns, atomic=atomic, writer=checkpoint)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
