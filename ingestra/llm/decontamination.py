@@ -3,11 +3,12 @@
 The test items are the index and the training texts are the queries.  Every text
 is cut into overlapping passages long enough to hold any item whole.  An item's
 BM25 score for a passage is taken relative to the score of the item itself, so
-one threshold suits short and long items.  As in block-max WAND, postings carry the
-largest impact of each block of items, and an item is scored only when its
+one threshold suits short and long items.  As in block-max WAND, postings carry
+the largest impact of each block of items, and an item is scored only when its
 block's largest impacts reach the threshold together; a passage's blocks are
-tested at once, so no cursors move and nothing above the threshold is missed.  An item found this way counts as leaked when the
-word sequences of both its question and its answer are in the passage.
+tested at once, so no cursors move and nothing above the threshold is missed.
+An item found this way counts as leaked when the word sequences of both its
+question and its answer are in the passage.
 """
 
 from __future__ import annotations

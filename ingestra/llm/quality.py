@@ -107,9 +107,9 @@ def estimate_groups(stats: DataFrame, core: float = 0.75, steps: int = 3, min_ro
     """Minimum-covariance-determinant estimates per group: ``(group, fit, scale)``.
 
     ``stats`` has ``groups``, the keys a text counts for, and one column per
-    statistic.  Groups with fewer than ``min_rows`` texts get no estimate.  Two starts are refined, each step keeping the share
-    ``core`` of the texts nearest to the last estimate; the start that ends with
-    the smaller determinant wins.  ``scale`` makes the median distance that of
+    statistic.  Groups with fewer than ``min_rows`` texts get no estimate.  Two
+    starts are refined, each step keeping the share ``core`` of the texts nearest
+    to the last estimate; the start that ends with the smaller determinant wins.  ``scale`` makes the median distance that of
     normal data.
     """
     spark = stats.sparkSession

@@ -29,7 +29,7 @@ TOKENIZERS = os.environ["TOKENIZER_DIR"]
 JSON_FILE = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
 RANK_FILE = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The second "text" column differs in letter case only; names like n_words clash with results.
+# Extra columns have names that operators use for their own results.
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string, id string, fingerprint string, `group` string"
 
 
