@@ -85,7 +85,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules for every document, and whether it is kept."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
-    return judge_quality(documents(spark, folder)).select("doc_id", *(F.col("quality")[n].alias(n) for n in names))
+    return judge_quality(documents(spark, folder), keep_text=False).select("doc_id", *(F.col("quality")[n].alias(n) for n in names))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,22 +103,22 @@ def _with_factor(moments: DataFrame, keys: list[str]) -> DataFrame:
     return moments.select(*keys, volume.alias("volume"), F.struct(*fields).alias("fit"))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def estimate_groups(stats: DataFrame, core: float = 0.75, steps: int = 3, min_rows: int = 50) -> DataFrame:
     """Minimum-covariance-determinant estimates per group: ``(group, fit, scale)``.
 
     ``stats`` has ``groups``, the keys a text counts for, and one column per
     statistic.  Groups with fewer than ``min_rows`` texts get no estimate.  Two
     starts are refined, each step keeping the share ``core`` of the texts nearest
-    to the last estimate; the start that ends with the smaller determinant wins.  ``scale`` makes the median distance that of
-    normal data.
+    to the last estimate; the start that ends with the smaller determinant wins.
+    ``scale`` makes the median distance that of normal data.
     """
-    spark = stats.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     rows = stored(stats.select(F.explode_outer("groups").alias("group"), *_NAMES).where("group IS NOT NULL"), "text-statistics")
     vector = [F.col(name) for name in _NAMES]
     large = rows.groupBy("group").agg(
@@ -153,28 +153,31 @@ def group_keys(lang: Column, source: Column) -> tuple[Column, Column]:
 
 
 def judge_quality(docs: DataFrame, cutoff: float = 60.0, text_col: str = "text", lang_col: str = "lang",
-                  source_col: str = "source", verdict_col: str = "quality") -> DataFrame:
+                  source_col: str = "source", verdict_col: str = "quality", keep_text: bool = True) -> DataFrame:
     """Add one struct column with the counts, ``base_failed``, ``distance`` and ``kept``.
 
     A text is kept when it passes the base rules and its squared distance is at
     most ``cutoff``; groups too small for an estimate, their language included,
     reject nothing by distance.  Estimates come from all texts that pass the base
     rules.  Null and blank texts fail the base rules.  A column named like
-    ``verdict_col`` is replaced; all other columns and all rows are returned.
+    ``verdict_col`` is replaced; all other columns and all rows are returned,
+    except the text when ``keep_text`` is false.  The counts are written with those
+    columns to the shared folder, so that every text is counted once.
     """
-    judged = docs.withColumn(verdict_col, text_statistics(F.col(text_col)))
-    stats = F.col(verdict_col)
+    names = [name for name in docs.columns if name != verdict_col and (keep_text or name != text_col)]
     own, shared = group_keys(F.col(lang_col), F.col(source_col))
-    # Failed texts get no group; a filter on the counts would make Spark count every text twice.
-    groups = F.when(~fails_base_rules(stats), F.array(own, shared))
-    fits = estimate_groups(judged.select(groups.alias("groups"), *(
+    counted = stored(docs.select(
+        *(F.col(name).alias(f"c{i}") for i, name in enumerate(names)),
+        own.alias("own"), shared.alias("shared"), text_statistics(F.col(text_col)).alias("stats")), "counted-texts")
+    stats = F.col("stats")
+    failed = fails_base_rules(stats)
+    fits = estimate_groups(counted.where(~failed).select(F.array("own", "shared").alias("groups"), *(
         value.alias(name) for name, value in zip(_NAMES, _vector(stats)))))
-    fit_of = lambda name: fits.select(F.col("group").alias(f"__{name}_group"), F.struct("fit", "scale").alias(f"__{name}_fit"))
-    found = (judged.join(fit_of("own"), own == F.col("__own_group"), "left")
-             .join(fit_of("shared"), shared == F.col("__shared_group"), "left"))
-    fit = F.coalesce("__own_fit", "__shared_fit")
+    fit_of = lambda key: fits.select(F.col("group").alias(key), F.struct("fit", "scale").alias(f"{key}_fit"))
+    found = counted.join(fit_of("own"), "own", "left").join(fit_of("shared"), "shared", "left")
+    fit = F.coalesce("own_fit", "shared_fit")
     distance = _distance(_vector(stats), fit["fit"]) / fit["scale"]
-    failed = fails_base_rules(stats)
-    names = [name for name in docs.columns if name != verdict_col]
-    return found.select(*names, stats.withField("base_failed", failed).withField("distance", distance)
-                        .withField("kept", ~failed & F.coalesce(distance <= cutoff, F.lit(True))).alias(verdict_col))
+    return found.select(
+        *(F.col(f"c{i}").alias(name) for i, name in enumerate(names)),
+        stats.withField("base_failed", failed).withField("distance", distance)
+        .withField("kept", ~failed & F.coalesce(distance <= cutoff, F.lit(True))).alias(verdict_col))
