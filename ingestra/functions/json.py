@@ -11,11 +11,6 @@ logic works on top-level columns and inside higher-order-function lambdas.
 
 from __future__ import annotations
 
-# Appended as a second array element when a body is parsed: the body is one
-# JSON value with nothing after it exactly when the wrapped text parses as a
-# two-element array whose second element is this marker.
-END_MARK = "~end-of-body~"
-
 # A JSON number literal (RFC 8259), matched against a whole string.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\\z"
 JSON_INTEGER = r"^-?(0|[1-9][0-9]*)\\z"
@@ -27,14 +22,23 @@ DAY_FIRST_FORMAT = "d-M-yyyy HH:mm:ss.SSS"
 YEAR_FIRST_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
+def end_mark(text: str) -> str:
+    """What follows a body when it is parsed; no producer can send a body that holds its own digest."""
+    return f"md5({text})"
+
+
 def wrapped_parse(text: str) -> str:
-    """Parse ``text`` as exactly one JSON value; the result is a 2-element array."""
-    return f"try_parse_json(concat('[', {text}, ',\"{END_MARK}\"]'))"
+    """Parse ``text`` as the first element of an array whose second is its end mark.
+
+    Spark ignores text after a JSON value.  Only when the body is exactly one
+    value does the array end with the mark.
+    """
+    return f"try_parse_json(concat('[', {text}, ',\"', {end_mark(text)}, '\"]'))"
 
 
-def single_value_ok(wrapped: str) -> str:
+def single_value_ok(wrapped: str, text: str) -> str:
     """True when the wrapped parse saw one value followed only by white space."""
-    return (f"(coalesce(try_variant_get({wrapped}, '$[1]', 'string') = '{END_MARK}', false)"
+    return (f"(coalesce(try_variant_get({wrapped}, '$[1]', 'string') = {end_mark(text)}, false)"
             f" AND try_variant_get({wrapped}, '$[2]') IS NULL)")
 
 

@@ -74,7 +74,7 @@ def parse_columns(df: DataFrame, text_col: str = "text") -> DataFrame:
     wrapped = J.wrapped_parse(text_col)
     return (df
             .withColumn("_wrapped", F.expr(wrapped))
-            .withColumn("json_ok", F.expr(f"{text_col} IS NOT NULL AND {J.single_value_ok('_wrapped')}"))
+            .withColumn("json_ok", F.expr(f"{text_col} IS NOT NULL AND {J.single_value_ok('_wrapped', text_col)}"))
             .withColumn("root", F.expr("CASE WHEN json_ok THEN try_variant_get(_wrapped, '$[0]') END"))
             .drop("_wrapped")
             .withColumn("data_raw", F.expr("try_cast(try_variant_get(root, '$.data') AS map<string,variant>)")))

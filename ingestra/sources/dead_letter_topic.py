@@ -19,7 +19,7 @@ def parse_dead_letters(dead_letters: DataFrame) -> DataFrame:
     df = decode_columns(dead_letters.dropDuplicates(["message_id"]))
     wrapped = J.wrapped_parse("text")
     df = (df.withColumn("_w", F.expr(wrapped))
-          .withColumn("root", F.expr(f"CASE WHEN text IS NOT NULL AND {J.single_value_ok('_w')}"
+          .withColumn("root", F.expr(f"CASE WHEN text IS NOT NULL AND {J.single_value_ok('_w', 'text')}"
                                      " THEN try_variant_get(_w, '$[0]') END"))
           .drop("_w")
           .withColumn("is_object", F.expr("try_cast(root AS map<string,variant>) IS NOT NULL")))

@@ -28,6 +28,8 @@ BAD = [
     ('﻿{"table_name":"t","data":{}}', "malformed_json"),
     ('{"table_name":"t","data":{}} trailing', "malformed_json"),
     ('{"table_name":"t","data":{}},{}]', "malformed_json"),
+    ('{"table_name":"t","data":{}},"~end-of-body~"] garbage', "malformed_json"),
+    ('{"table_name":"t","data":{}},"d41d8cd98f00b204e9800998ecf8427e"] garbage', "malformed_json"),
     (None, "malformed_json"),
     ("[1]", "bad_envelope"), ('{"table_name":"t"}', "bad_envelope"), ('{"table_name":"t","data":5}', "bad_envelope"),
     ('{"data":{}}', "bad_table_name"), ('{"table_name":7,"data":{}}', "bad_table_name"),
