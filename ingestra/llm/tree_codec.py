@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import array
 import base64
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,28 +34,117 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in rank_file.splitlines() if line)}
 
 
-class TreeEncoder:
-    """Encodes texts under a rank file; ``leaf`` is the longest byte string merged directly."""
+class LeafMerger:
+    """Merges many short byte strings at once.
 
-    def __init__(self, ranks: dict[bytes, int], leaf: int = LEAF_BYTES):
-        self._ranks, self._leaf = ranks, leaf
-        self._fits = Remembered(lambda pair: self._merge(b"".join(pair)) == list(pair))
-        self._words = Remembered(self._encode_word)
-        self._chunks = Remembered(self._encode_chunk)
+    Strings of one length form a matrix with a string in each row.  Every step
+    joins the lowest-ranked neighbours of each row, leftmost first, so all rows
+    get one token shorter and the matrix stays whole; rows without a pair left
+    are done.
+    """
+
+    _NO_RANK = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+                 for token, rank in ranks.items() for i in range(1, len(token))
+                 if token[:i] in ranks and token[i:] in ranks}
+        keys = sorted(pairs)
+        # The last key is above all others, so every search ends inside the array.
+        self._pairs = np.array([*keys, np.iinfo(np.int64).max], np.int64)
+        self._joined = np.array([*map(pairs.__getitem__, keys), self._NO_RANK], np.int32)
+        self._ids = np.array([ranks[byte] for byte in _BYTES], np.int32)
+        self._byte_pairs = self._rank(self._ids[:, None], self._ids[None, :])
+        self._edge = max(ranks.values()) + 1
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[found] == pairs, self._joined[found], self._NO_RANK)
+
+    def merge(self, strings: bytes, count: int) -> list[bytes]:
+        """The ids, as 32-bit integers, of ``count`` byte strings of one length, given end to end."""
+        data = np.frombuffer(strings, np.uint8).reshape(count, -1)
+        # An id that joins with nothing stands at both ends; ranks[:, i] is that of tokens i and i + 1.
+        tokens = np.pad(self._ids[data], ((0, 0), (1, 1)), constant_values=self._edge)
+        ranks = np.pad(self._byte_pairs[data[:, :-1], data[:, 1:]], ((0, 0), (1, 1)), constant_values=self._NO_RANK)
+        rows, merged = np.arange(count), [b""] * count
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(rows)), at]
+            done = lowest == self._NO_RANK
+            if done.any():
+                ids, width = tokens[done, 1:-1].tobytes(), 4 * (tokens.shape[1] - 2)
+                for i, row in enumerate(rows[done].tolist()):
+                    merged[row] = ids[i * width:(i + 1) * width]
+                tokens, ranks, rows, at, lowest = (x[~done] for x in (tokens, ranks, rows, at, lowest))
+            every = np.arange(len(rows))
+            stays = np.ones(tokens.shape, bool)
+            stays[every, at + 1] = False
+            tokens[every, at] = lowest
+            tokens = tokens[stays].reshape(len(rows), tokens.shape[1] - 1)
+            ranks = ranks[stays[:, :-1]].reshape(len(rows), ranks.shape[1] - 1)
+            ranks[every, at] = self._rank(lowest, tokens[every, at + 1])
+            ranks[every, at - 1] = self._rank(tokens[every, at - 1], lowest)
+        return merged
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text as 32-bit integers; null counts as empty."""
-        return b"".join(map(self._chunks.__getitem__, chunks(text or "")))
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if is_word(chunk):
-            return self._encode_word(chunk)
-        return b"".join(map(self._words.__getitem__, SPLIT.findall(chunk)))
+class TreeEncoder:
+    """Encodes texts under a rank file; ``leaf`` is the longest byte string merged directly.
+
+    Answers are remembered for as many characters as ``memory`` says, and texts
+    are taken in groups of about ``group`` characters, so that the words a group
+    brings for the first time are merged together.
+    """
 
-    def _encode_word(self, word: str) -> bytes:
-        data = word.encode()
-        tokens = [data] if data in self._ranks else self._reduce(data)
-        return array.array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+    def __init__(self, ranks: dict[bytes, int], leaf: int = LEAF_BYTES, memory: int = 8_000_000,
+                 group: int = 4_000_000):
+        self._ranks, self._leaf, self._memory, self._group = ranks, leaf, memory, group
+        self._fits = Remembered(lambda pair: self._merge(b"".join(pair)) == list(pair))
+        self._leaves = LeafMerger(ranks)
+        self._known: dict[str, bytes] = {}
+        self._held = 0
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each whole text as 32-bit integers; null counts as empty."""
+        group, size = [], 0
+        for text in texts:
+            group.append(chunks(text or ""))
+            size += len(text or "")
+            if size >= self._group:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[list[str]]) -> list[bytes]:
+        if self._held > self._memory:
+            self._known.clear()
+            self._held = 0
+        self._learn(set().union(*texts).difference(self._known))
+        return [b"".join(map(self._known.__getitem__, text)) for text in texts]
+
+    def _learn(self, new: set[str]) -> None:
+        words = set(filter(is_word, new))
+        matches = {chunk: SPLIT.findall(chunk) for chunk in new - words}
+        words.update(*matches.values())
+        words.difference_update(self._known)
+        self._learn_words(words)
+        for chunk, parts in matches.items():
+            if len(parts) > 1:
+                self._known[chunk] = b"".join(map(self._known.__getitem__, parts))
+        self._held += sum(map(len, words)) + sum(map(len, matches))
+
+    def _learn_words(self, words: set[str]) -> None:
+        leaves = defaultdict(list)
+        for word in words:
+            data = word.encode()
+            if data not in self._ranks and len(data) <= self._leaf:
+                leaves[len(data)].append(word)
+            else:
+                tokens = [data] if data in self._ranks else self._reduce(data)
+                self._known[word] = array.array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+        for same_length in leaves.values():
+            self._known.update(zip(same_length, self._leaves.merge("".join(same_length).encode(), len(same_length))))
 
     def _reduce(self, data: bytes) -> list[bytes]:
         if len(data) <= self._leaf:
@@ -116,8 +207,7 @@ def encode_bpe(spark: SparkSession, text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shipped.value)
-        ids = [encoder.encode(t.as_py()) for t in texts]
+        ids = list(_encoder(shipped.value).encode(text.as_py() for text in texts))
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
 

@@ -76,9 +76,11 @@ def test_tree_encoding_equals_the_library(leaf):
     with open(RANK_FILE, "rb") as file:
         ranks = read_ranks(file.read())
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoder = TreeEncoder(ranks, leaf)
-    for text in [*random_texts(2000), "a" * 3000 + "ab" * 500, "unbroken" * 200]:
-        assert list(memoryview(encoder.encode(text)).cast("i")) == library.encode_ordinary(text)
+    texts = [*random_texts(2000), "a" * 3000 + "ab" * 500, "unbroken" * 200, None, ""]
+    # The second encoder forgets often and takes few texts at a time.
+    for encoder in TreeEncoder(ranks, leaf), TreeEncoder(ranks, leaf, memory=500, group=100):
+        ids = [memoryview(found).cast("i").tolist() for found in encoder.encode(texts)]
+        assert ids == [library.encode_ordinary(text or "") for text in texts]
 
 
 def test_encoding_round_trip(spark, docs, nothing):
