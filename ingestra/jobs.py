@@ -85,13 +85,8 @@ def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analyzed(spark: SparkSession, folder: str, integers: bool = False, exclude=()) -> DataFrame:
-    """Analyzed messages, one row per message_id.
-
-    Copies are dropped after parsing: only the analysis columns a report
-    uses reach the de-duplicating shuffle, not the payloads.
-    """
-    df = E.analyze_messages(messages(spark, folder), exclude=exclude, integers=integers)
-    return df.dropDuplicates(["message_id"])
+    """Analyzed messages, redelivered copies included; each report drops those from the columns it needs."""
+    return E.analyze_messages(messages(spark, folder), exclude=exclude, integers=integers)
 
 
 def analyzed_in_order(spark: SparkSession, folder: str, integers: bool = False) -> DataFrame:
@@ -162,11 +157,11 @@ def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return E.parse_envelopes(distinct_messages(spark, folder))
+    return E.parse_envelopes(messages(spark, folder))
 
 
 def extract_table_names(spark: SparkSession, folder: str) -> DataFrame:
-    return E.extract_table_names(distinct_messages(spark, folder))
+    return E.extract_table_names(messages(spark, folder))
 
 
 def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,6 +482,10 @@ def approx_users_per_table(spark: SparkSession, folder: str) -> DataFrame:
     return TR.approx_users_per_table(analyzed(spark, folder))
 
 
+def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.player_sessions(analyzed(spark, folder))
+
+
 def top_tables_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     return TR.top_tables_by_volume(analyzed(spark, folder))
 

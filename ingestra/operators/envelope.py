@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ingestra.functions import json as J
 from ingestra.functions.names import NAME_PATTERN, TABLE_KEY, BATCH_COLUMN
+from ingestra.functions.rows import message_rows, once_per_message, when_named
 
 # Java regex: \z anchors at the very end, where $ would also accept a final newline.
 NAME_REGEX_SQL = NAME_PATTERN.replace("$", "\\\\z")
@@ -202,28 +203,27 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:
-    """Parse each body as a JSON envelope; list ``data``'s keys when it is valid."""
+    """Parse each message's body as a JSON envelope; list ``data``'s keys when it is valid."""
     df = parse_columns(decode_columns(messages))
     reason = F.expr(envelope_reason_sql())
     keys = F.when(reason.isNull(), F.array_sort(F.map_keys("data_raw")))
-    return df.select("message_id", reason.alias("reason"), keys.alias("data_keys"))
+    return once_per_message(df, reason.alias("reason"), keys.alias("data_keys"))
 
 
 def extract_table_names(messages: DataFrame) -> DataFrame:
     """Destination name of each valid envelope, lower-cased, or ``bad_table_name``."""
     df = name_columns(parse_columns(decode_columns(messages)))
     df = df.where(F.expr(envelope_reason_sql()).isNull())
-    return df.select("message_id", "table_name",
-                     F.when(F.col("table_name").isNull(), F.lit("bad_table_name")).alias("reason"))
+    return once_per_message(df, "table_name",
+                            F.when(F.col("table_name").isNull(), F.lit("bad_table_name")).alias("reason"))
 
 
 def flatten_events(analyzed: DataFrame) -> DataFrame:
     """One row per key of ``data`` plus the injected ``table_name``, with name checks."""
-    from ingestra.functions.rows import explode_rows, when_named
     rows = F.expr(
         "concat(transform(fields, x -> named_struct('raw_field', x.raw_field, 'field', x.field,"
         " 'kind', x.kind, 'reason', CASE WHEN x.name_problem IS NOT NULL THEN 'bad_field_name' END)),"
         f" array(named_struct('raw_field', '{TABLE_KEY}', 'field', '{TABLE_KEY}', 'kind', 'string',"
         " 'reason', cast(NULL AS string))))")
-    return (explode_rows(analyzed, when_named(rows), "r", "message_id")
+    return (message_rows(analyzed, when_named(rows), "r")
             .select("message_id", "r.raw_field", "r.field", "r.kind", "r.reason"))

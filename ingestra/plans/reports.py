@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingestra.functions.rows import message_rows
 from ingestra.functions.types import SPARK_TYPE_NAMES
 from ingestra.operators import registry as R
 from ingestra.operators.routing import converts_sql, registry_by_table
@@ -93,17 +94,17 @@ def catalog_type_conflicts(analyzed: DataFrame, known_columns: DataFrame) -> Dat
                                  F.col("data_type").alias("type"), F.col("column_mode").alias("mode"),
                                  F.lit(-1).cast("long").alias("added_seq"), F.lit(True).alias("known"))
     tables = F.broadcast(registry_by_table(known))
-    from ingestra.functions.rows import explode_rows
-    joined = analyzed.join(tables, "table_name")
-    cells = (explode_rows(joined, F.expr(
-                 "filter(transform(cells, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
-                 " 'vt', x.vt, 'v', x.v, 'col', element_at(cols, x.field))),"
-                 " x -> x.col IS NOT NULL AND (x.col.type <> x.type OR x.col.mode <> x.mode))"), "x", "table_name"))
-    conv = F.expr(converts_sql("x.v", "x.vt", "x.col.type", "x.col.mode"))
+    conflicts = F.expr(
+        "transform(filter(transform(cells, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
+        " 'vt', x.vt, 'v', x.v, 'col', element_at(cols, x.field))),"
+        " x -> x.col IS NOT NULL AND (x.col.type <> x.type OR x.col.mode <> x.mode)),"
+        " x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode, 'col', x.col,"
+        f" 'ok', {converts_sql('x.v', 'x.vt', 'x.col.type', 'x.col.mode')}))")
+    cells = message_rows(analyzed.join(tables, "table_name", "left"), conflicts, "x", "table_name")
     return (cells.select("table_name", F.col("x.field").alias("column_name"),
                          F.col("x.col.type").alias("catalog_type"), F.col("x.col.mode").alias("catalog_mode"),
                          F.col("x.type").alias("feed_type"), F.col("x.mode").alias("feed_mode"),
-                         conv.cast("long").alias("ok"))
+                         F.col("x.ok").cast("long").alias("ok"))
             .groupBy("table_name", "column_name", "catalog_type", "catalog_mode", "feed_type", "feed_mode")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("ok").cast("long").alias("coercible")))
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from ingestra import jobs
+from ingestra.operators.traffic import player_sessions
 from ingestra.oracle import ORACLE_SQL
 from tests import model
 
@@ -123,3 +124,38 @@ def test_conflicts_by_app_version_add_up(spark, small):
     conflicts = jobs.find_type_conflicts(spark, small).collect()
     assert sum(r.messages for r in by_version) == len(conflicts)
     assert sum(r.coercible for r in by_version) == sum(1 for r in conflicts if r.coercible)
+
+
+@pytest.mark.parametrize("gap", [60, 1800])
+def test_player_sessions_match_brute_force(spark, small, gap):
+    analyzed = jobs.analyzed(spark, small)
+    times = {r.message_id: r for r in jobs.normalize_event_times(spark, small).collect() if r.event_time}
+    events = collections.defaultdict(list)
+    for message_id, row in _model_messages(spark, small).items():
+        if message_id not in times:
+            continue
+        player = json.loads(bytes(row.payload).decode())["data"].get("user_id")
+        if isinstance(player, (int, float)) and not isinstance(player, bool) and player == int(player):
+            player = str(int(player))
+        if isinstance(player, str):
+            events[player].append((times[message_id].event_time, times[message_id].table_name))
+    want = []
+    for player, found in events.items():
+        session = []
+        for event in sorted(found):
+            if session and (event[0] - session[-1][0]).total_seconds() > gap:
+                want.append((player, session))
+                session = []
+            session.append(event)
+        want.append((player, session))
+    got = [tuple(r) for r in player_sessions(analyzed, gap).collect()]
+    assert sorted(got) == sorted((p, s[0][0], s[-1][0], len(s), len({t for _, t in s})) for p, s in want)
+
+
+@pytest.mark.parametrize("report", [jobs.flatten_events, jobs.infer_schemas, jobs.field_kind_mix, jobs.shape_catalog,
+                                    jobs.normalize_event_times, jobs.payload_size_stats, jobs.parse_envelopes])
+def test_reports_shuffle_no_bodies(spark, small, report):
+    plan = report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [message_id" in line]
+    assert grouped
+    assert not any(f"first({wide}#" in line for line in grouped for wide in ("payload", "fields", "cells", "data_raw"))
