@@ -13,6 +13,7 @@ repeats nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,19 +32,27 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_PROVIDER)
 
 
-def distinct_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+def distinct_message_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None,
                             file_glob: str | None = None) -> DataFrame:
-    """Messages as a stream, each message_id once however late its copies arrive."""
+    """Messages as a stream, each message_id once however late its copies arrive.
+
+    ``source`` is a folder of Parquet files, or a streaming DataFrame with the
+    message columns from any other source.
+    """
     _use_disk_state(spark)
-    return read_messages_stream(spark, source, max_files_per_trigger, file_glob).dropDuplicates(["message_id"])
+    if not isinstance(source, DataFrame):
+        source = read_messages_stream(spark, source, max_files_per_trigger, file_glob)
+    return source.dropDuplicates(["message_id"])
 
 
-def start_ingest_stream(spark: SparkSession, source: str, dataset: Dataset, checkpoint: str,
+def start_ingest_stream(spark: SparkSession, source: str | DataFrame, dataset: Dataset, checkpoint: str,
                         known_columns: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, atomic: bool = False,
-                        file_glob: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, file_glob: str | None = None, **options) -> StreamingQuery:
     """Start continuous ingestion of ``source`` into ``dataset``; returns the running query.
 
+    ``options`` are those of :func:`ingestra.plans.ingest.ingest_batch`:
+    ``atomic``, ``integers``, ``exclude`` and ``merge_key``.
+
     The dataset is bound to ``checkpoint``: starting with another checkpoint
     on a used dataset is refused, since its batch ids would restart at 0.
     """
@@ -53,7 +62,12 @@ def start_ingest_stream(spark: SparkSession, source: str, dataset: Dataset, chec
     stream = distinct_message_stream(spark, source, max_files_per_trigger, file_glob)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(stream_input(batch), dataset, batch_id, known_columns, atomic=atomic, writer=checkpoint)
+        # Ingestion reads its input more than once; the source and the keyed state are read once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ingest_batch(stream_input(batch), dataset, batch_id, known_columns, writer=checkpoint, **options)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

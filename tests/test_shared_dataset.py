@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ingestra import jobs
@@ -60,3 +62,28 @@ def test_messages_as_file_or_folder_get_the_same_numbers(spark, data_dir):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert one == many
     assert sorted(one.values()) == list(range(len(one)))
+
+
+def test_failed_table_write_is_tried_again(spark, monkeypatch):
+    write, failed = DataFrameWriter.parquet, []
+
+    def fails_once(writer, path, *args, **options):
+        if "/tables/" in path and not failed:
+            failed.append(path)
+            raise PySparkException("made-up failure of the store")
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fails_once)
+    ds = Dataset(spark, scratch_path(spark, "test-retry"), "test_retry")
+    I.ingest_batch(I.stream_input(_messages(spark, 0, [_event(a=1), _event(a=2)])), ds, 0)
+    assert failed
+    assert sorted(r.a for r in ds.table("t").collect()) == [1, 2]
+
+
+def test_stream_from_any_source_takes_batch_options(spark):
+    root = scratch_path(spark, "test-source")
+    _messages(spark, 0, [_event(a=2**60 + 1)]).write.parquet(f"{root}/source")
+    ds = Dataset(spark, f"{root}/dataset", "test_source")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{root}/source")
+    S.start_ingest_stream(spark, stream, ds, f"{root}/checkpoint", integers=True).awaitTermination()
+    assert [r.a for r in ds.table("t").collect()] == [2**60 + 1]
