@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,26 @@ SYMBOLS = "#*$%&|<>"
 _WINDOW = 3
 # Each statistic with the least standard deviation a group is taken to have: most clean texts
 # have no symbols or repeats at all, and a spread of zero would reject the first that has one.
-STATISTICS = {"word_length": 0.08, "symbol_share": 0.08, "line_repeats": 0.2, "word_repeats": 0.2}
+# All are low enough for a text to be rejected by any one statistic.
+STATISTICS = {"word_length": 0.08, "symbol_share": 0.05, "line_repeats": 0.16, "word_repeats": 0.13}
+# A repeated line repeats its words as well, so the least spreads of the two are taken to be correlated.
+_REPEATS_CORRELATION = 0.5
 _NAMES = list(STATISTICS)
 _PAIRS = list(combinations_with_replacement(range(len(_NAMES)), 2))
 
 
+def chi_squared_quantile(share: float, freedom: int = len(STATISTICS)) -> float:
+    """The value that a share of a chi-squared distribution stays under (Wilson and Hilferty's approximation)."""
+    spread = 2 / (9 * freedom)
+    return freedom * (1 - spread + NormalDist().inv_cdf(share) * spread ** 0.5) ** 3
+
+
+def _least_covariance(i: int, j: int) -> float:
+    """What every group's covariance of two statistics has added."""
+    floors = STATISTICS[_NAMES[i]] * STATISTICS[_NAMES[j]]
+    return floors if i == j else _REPEATS_CORRELATION * floors if {_NAMES[i], _NAMES[j]} == {"line_repeats", "word_repeats"} else 0.0
+
+
 def _repeated_words(tokens: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text."""
     def covered(windows: Column) -> Column:
@@ -91,13 +107,13 @@ def _distance(vector: list[Column], fit: Column) -> Column:
 
 def _with_factor(moments: DataFrame, keys: list[str]) -> DataFrame:
     """Centre, Cholesky factor and log-determinant of each row's moments."""
-    floors = list(STATISTICS.values())
     for i, j in ((i, j) for i in range(len(_NAMES)) for j in range(i + 1)):
-        covariance = F.col(f"s{j}{i}") - F.col(f"m{i}") * F.col(f"m{j}") + (floors[i] ** 2 if i == j else 0.0)
+        covariance = F.col(f"s{j}{i}") - F.col(f"m{i}") * F.col(f"m{j}") + _least_covariance(i, j)
         rest = reduce(lambda total, k: total - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), covariance)
-        # Rounding can leave a tiny negative rest; the floor is what the diagonal has at least.
+        # Rounding can leave a tiny negative rest; this is what the diagonal has at least.
+        least = _least_covariance(i, i) * (1 - _REPEATS_CORRELATION ** 2)
         moments = moments.withColumn(
-            f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(floors[i] ** 2))) if i == j else rest / F.col(f"l{j}{j}"))
+            f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(least))) if i == j else rest / F.col(f"l{j}{j}"))
     volume = reduce(lambda a, b: a + b, (F.log(f"l{i}{i}") for i in range(len(_NAMES))))
     fields = [f"m{i}" for i in range(len(_NAMES))] + [f"l{i}{j}" for i in range(len(_NAMES)) for j in range(i + 1)]
     return moments.select(*keys, volume.alias("volume"), F.struct(*fields).alias("fit"))
@@ -138,12 +154,11 @@ def estimate_groups(stats: DataFrame, core: float = 0.75, steps: int = 3, min_ro
         near = rows.join(fits, "group").select(*keys, *_NAMES, _distance(vector, F.col("fit")).alias("distance"))
     best = fits.groupBy("group").agg(F.min_by(F.struct("start", "fit"), F.struct("volume", "start")).alias("best"))
     best = best.select("group", "best.*")
-    normal_median = len(_NAMES) * (1 - 2 / (9 * len(_NAMES))) ** 3
     scales = (rows.join(best, "group").groupBy("group")
               .agg(F.percentile_approx(_distance(vector, F.col("fit")), 0.5, 1000).alias("median")))
     # A group that hardly varies keeps the floors as its scale.
     return stored(best.join(scales, "group").select(
-        "group", "fit", F.greatest(F.col("median") / normal_median, F.lit(1.0)).alias("scale")), "group-fits")
+        "group", "fit", F.greatest(F.col("median") / chi_squared_quantile(0.5), F.lit(1.0)).alias("scale")), "group-fits")
 
 
 def group_keys(lang: Column, source: Column) -> tuple[Column, Column]:
@@ -152,12 +167,12 @@ def group_keys(lang: Column, source: Column) -> tuple[Column, Column]:
             F.to_json(F.struct(lang.alias("lang"))))
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 60.0, text_col: str = "text", lang_col: str = "lang",
+def judge_quality(docs: DataFrame, normal_share: float = 0.9999, text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source", verdict_col: str = "quality", keep_text: bool = True) -> DataFrame:
     """Add one struct column with the counts, ``base_failed``, ``distance`` and ``kept``.
 
-    A text is kept when it passes the base rules and its squared distance is at
-    most ``cutoff``; groups too small for an estimate, their language included,
+    A text is kept when it passes the base rules and its squared distance is one
+    that the share ``normal_share`` of normal data stays under; groups too small for an estimate, their language included,
     reject nothing by distance.  Estimates come from all texts that pass the base
     rules.  Null and blank texts fail the base rules.  A column named like
     ``verdict_col`` is replaced; all other columns and all rows are returned,
@@ -180,4 +195,4 @@ def judge_quality(docs: DataFrame, cutoff: float = 60.0, text_col: str = "text",
     return found.select(
         *(F.col(f"c{i}").alias(name) for i, name in enumerate(names)),
         stats.withField("base_failed", failed).withField("distance", distance)
-        .withField("kept", ~failed & F.coalesce(distance <= cutoff, F.lit(True))).alias(verdict_col))
+        .withField("kept", ~failed & F.coalesce(distance <= chi_squared_quantile(normal_share), F.lit(True))).alias(verdict_col))

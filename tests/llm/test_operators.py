@@ -155,6 +155,22 @@ def test_quality_counts_and_outliers(spark, docs, nothing):
     assert judge_quality(nothing).count() == 0
 
 
+def test_each_quality_statistic_rejects_alone(spark):
+    clean = [prose(i, 100, 9000).replace(" ", "\n", 9) for i in range(100)]
+    once = prose(200, 200, 9000).split()
+    # Made-up texts, each unusual in one statistic, and two that are only a little unusual.
+    odd = {"long words": " ".join(word * 3 for word in once),
+           "symbols": " ".join(word + "|" * (i % 2) for i, word in enumerate(once)),
+           "lines": "\n".join(random.Random(1).choices(once[:20], k=150)),
+           "words": " ".join(once[:45] + once[100:120] + once[:45] + once[120:])}
+    usual = {"one symbol": " ".join(once) + " &", "one repeat": " ".join(once + once[:5])}
+    rows = [*enumerate(clean), *odd.items(), *usual.items()]
+    df = spark.createDataFrame([(str(name), text, "en", "s") for name, text in rows], "name string, text string, lang string, source string")
+    found = {r.name: r.quality for r in judge_quality(df).collect()}
+    assert not any(q.base_failed for q in found.values())
+    assert {name for name, q in found.items() if not q.kept} == set(odd)
+
+
 def test_leaked_items(spark, docs, nothing):
     question, answer = prose(50, 20, 9000), prose(51, 8, 9000)
     items = spark.createDataFrame([(1, question, answer), (2, None, None), (3, prose(52, 30, 9000), "")],
