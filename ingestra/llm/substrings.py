@@ -9,7 +9,9 @@ eight-word gram with the smallest hash inside them: equal windows have equal
 anchors, and one row carries all neighbouring windows of an anchor.  And only
 anchors that occur twice are looked at.  Where an anchor is so common that its
 group would not fit in memory, the prefix is lengthened to the whole window, so
-its suffixes spread over many groups that need no tree.
+its suffixes spread over many groups that need no tree.  Copies of such a window
+that one task reads are settled there; only the first goes on to its group, which
+thus grows with the number of tasks and not with the number of copies.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from xxhash import xxh3_64_intdigest
 from ingestra.session import scratch_path
 
 GRAM = 8
+# How many windows a task remembers to recognise their copies.
+_REMEMBERED = 100_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(29)
 
@@ -84,6 +88,40 @@ def _ranges(marks: np.ndarray, start: int, window: int) -> Iterator[tuple[int, i
         yield start + low, start + high - 1 + window
 
 
+class _Copies:
+    """Finds windows that a task has seen before, and collects the word ranges they cover."""
+
+    def __init__(self, window: int):
+        self._window = window
+        self._seen: dict[bytes, tuple | None] = {}
+        self._ranges: tuple[list[list], list[list]] = [], []
+
+    def is_first(self, digest: bytes, one: object, start: int) -> bool:
+        """Whether the window is new; if not, both it and the first one like it are covered."""
+        if digest not in self._seen:
+            if len(self._seen) >= _REMEMBERED:
+                self._seen.clear()
+            self._seen[digest] = one, start
+            return True
+        first, self._seen[digest] = self._seen[digest], None
+        self._cover(self._ranges[1], one, start)
+        if first:
+            self._cover(self._ranges[0], *first)
+        return False
+
+    def _cover(self, ranges: list[list], one: object, start: int) -> None:
+        if ranges and ranges[-1][0] == one and ranges[-1][2] == start + self._window - 1:
+            ranges[-1][2] += 1
+        else:
+            ranges.append([one, start, start + self._window])
+
+    def take(self) -> list[list]:
+        """The ranges ``[id, start, end]`` collected since the last call."""
+        found = self._ranges[0] + self._ranges[1]
+        self._ranges = [], []
+        return found
+
+
 def _repeats(docs: DataFrame, window: int, group_rows: int) -> DataFrame:
     """Word ranges ``(id, start, end)`` that repeated windows cover; ``docs`` has ``id`` and ``text``."""
     spark, id_type = docs.sparkSession, docs.schema["id"].dataType.simpleString()
@@ -105,6 +143,7 @@ def _repeats(docs: DataFrame, window: int, group_rows: int) -> DataFrame:
                    F.collect_list(F.when(F.col("rows") > group_rows, F.col("key"))).alias("hot_keys")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies = _Copies(window)
         for batch in batches:
             rows: list[tuple] = []
             for one, text, keys, hot_keys in zip(*batch.columns):
@@ -114,33 +153,40 @@ def _repeats(docs: DataFrame, window: int, group_rows: int) -> DataFrame:
                 words = text.as_py().encode().split()
                 for key, first, last in zip(*(column.tolist() for column in anchors(words, window))):
                     if key in keys:
-                        rows.append((key, one.as_py(), first, b" ".join(words[first:last + window])))
+                        rows.append((key, one.as_py(), first, None, b" ".join(words[first:last + window])))
                     elif key in hot:
                         for start in range(first, last + 1):
                             passage = b" ".join(words[start:start + window])
+                            digest = _digest(passage)
                             # The longer prefix is the whole window: its hash is the group, its digest the proof.
-                            rows.append((xxh3_64_intdigest(passage) - (1 << 63), one.as_py(), start, _digest(passage)))
-            columns = list(zip(*rows)) or [(), (), (), ()]
+                            if copies.is_first(digest, one.as_py(), start):
+                                rows.append((xxh3_64_intdigest(passage) - (1 << 63), one.as_py(), start, None, digest))
+            # Ranges that are settled have an end and no words, and keys that spread them evenly.
+            rows += [(xxh3_64_intdigest(f"{one} {low}") - (1 << 63), one, low, high, None) for one, low, high in copies.take()]
+            columns = list(zip(*rows)) or [(), (), (), (), ()]
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
-                columns, (pa.int64(), id_arrow, pa.int32(), pa.binary()))], ["key", "id", "start", "words"])
+                columns, (pa.int64(), id_arrow, pa.int32(), pa.int32(), pa.binary()))], ["key", "id", "start", "end", "words"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             found: list[tuple] = []
-            texts = [text for text, _ in group if b" " in text]
+            texts = [text for text, _ in group if text and b" " in text]
             marks = dict(zip(texts, repeated_windows(texts, window)))
             for text, members in group:
+                if text is None:
+                    found += members
+                    continue
                 windows = marks.get(text, np.zeros(1, bool))
                 if len(members) > 1:
                     windows = np.ones(len(windows), bool)
                 if windows.any():
-                    found += [(one, low, high) for one, start in members for low, high in _ranges(windows, start, window)]
+                    found += [(one, low, high) for one, start, _ in members for low, high in _ranges(windows, start, window)]
             if found:
                 yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
                     zip(*found), (id_arrow, pa.int32(), pa.int32()))], ["id", "start", "end"])
 
     return (docs.join(wanted, "id", "left").select("id", "text", "keys", "hot_keys")
-            .mapInArrow(cut, f"key bigint, id {id_type}, start int, words binary")
+            .mapInArrow(cut, f"key bigint, id {id_type}, start int, end int, words binary")
             .repartition("key").sortWithinPartitions("key", "words")
             .mapInArrow(search, f"id {id_type}, start int, end int"))
 
@@ -151,12 +197,12 @@ def _digest(passage: bytes) -> bytes:
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bytes, list[tuple]]]]:
-    """The rows of each key, as different texts with the ``(id, start)`` of their copies."""
+    """The rows of each key, as different texts with the ``(id, start, end)`` of their copies."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for _, group in groupby(rows, key=lambda row: row[0]):
         copies: dict[bytes, list[tuple]] = defaultdict(list)
-        for _, one, start, text in group:
-            copies[text].append((one, start))
+        for _, one, start, end, text in group:
+            copies[text].append((one, start, end))
         yield list(copies.items())
 
 

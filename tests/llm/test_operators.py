@@ -20,7 +20,7 @@ from ingestra.llm.licenses import find_licenses, stated_licenses
 from ingestra.llm.quality import judge_quality
 from ingestra.llm.secrets import KINDS, dismissal_limits, mask_spans, secret_spans
 from ingestra.llm.simhash import BKTree, fingerprint, near_duplicate_groups
-from ingestra.llm.substrings import remove_repeated_passages
+from ingestra.llm.substrings import _Copies, remove_repeated_passages
 from ingestra.llm.token_counts import MergeCounter, token_count
 from ingestra.llm.toxicity import counterfactuals, fit, toxicity_score, train_toxicity
 from ingestra.llm.tree_codec import TreeEncoder, decode_bpe, encode_bpe, read_ranks
@@ -262,3 +262,12 @@ def test_repeated_passages_equal_brute_force(spark, nothing, group_rows):
     found = remove_repeated_passages(df, window, group_rows).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
     assert remove_repeated_passages(nothing, window).count() == 0
+
+
+def test_copies_of_a_window_are_settled_where_they_are_read():
+    copies = _Copies(window=3)
+    passed_on = sum(copies.is_first(digest, one, start) for one in range(1000) for start, digest in enumerate([b"abc", b"bcd"]))
+    assert passed_on == 2
+    assert sorted(copies.take()) == [[one, 0, 4] for one in range(1000)]
+    assert not copies.is_first(b"abc", 1000, 7)
+    assert copies.take() == [[1000, 7, 10]]
