@@ -124,8 +124,8 @@ def randomness(run: Column) -> Column:
 
 
 def key_like_runs(text: Column) -> Column:
-    """Long runs of key characters with a letter and a digit: span, ``length_class`` and ``p``."""
-    runs = F.filter(_located(text, _KEY_RUN), lambda x: x["found"].rlike("[0-9]") & x["found"].rlike("[A-Za-z]"))
+    """Long runs of key characters with a letter: span, ``length_class`` and ``p``."""
+    runs = F.filter(_located(text, _KEY_RUN), lambda x: x["found"].rlike("[A-Za-z]"))
     return F.transform(runs, lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"),
         F.floor(F.log2(F.char_length(x["found"]).cast("double"))).cast("int").alias("length_class"),
@@ -156,19 +156,20 @@ def dismissal_limits(docs: DataFrame, text_col: str = "text", rate: float = 0.01
     return limits
 
 
-def secret_spans(text: Column, limits: dict[int, float], least_p: float = 0.01) -> Column:
+def secret_spans(text: Column, limits: dict[int, float], other_limit: float = 0.01) -> Column:
     """All secrets of a whole text: ``start``, ``end`` and ``kind`` (an index into KINDS), in order.
 
     Known forms are always reported.  Other runs are added when their p-value is
-    above their length class's limit and ``least_p`` and they overlap no known
-    form.  Offsets count code points; the end is exclusive.  Null texts have none.
+    above their length class's limit and they overlap no known form.  Length
+    classes without a limit, which the corpus behind ``limits`` did not have, use
+    ``other_limit``.  Offsets count code points; the end is exclusive.  Null texts have none.
     """
     text = F.coalesce(text, F.lit(""))
-    limit = F.create_map(*(F.lit(x) for pair in (limits or {0: 0.0}).items() for x in pair))
+    limit = F.create_map(*(F.lit(x) for pair in (limits or {0: other_limit}).items() for x in pair))
 
     def add(known: Column) -> Column:
         random = F.filter(key_like_runs(text), lambda x: (
-            (x["p"] > F.greatest(F.coalesce(F.element_at(limit, x["length_class"]), F.lit(0.0)), F.lit(least_p)))
+            (x["p"] > F.coalesce(F.element_at(limit, x["length_class"]), F.lit(other_limit)))
             & ~F.exists(known, lambda k: (k["start"] < x["end"]) & (k["end"] > x["start"]))))
         return _ordered(F.concat(known, _spans(random, "random")))
 

@@ -245,6 +245,21 @@ def test_secrets(spark, docs, nothing):
     assert docs.select(secret_spans(F.col("text"), dismissal_limits(nothing)).alias("s")).where("size(s) > 0").count() == 0
 
 
+def test_dismissals_follow_the_corpus(spark):
+    rng = random.Random(8)
+    # Keys and names made up for the test; some of the keys have no digit.
+    keys = ["".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(24)) for _ in range(1000)]
+    names = ["-".join(rng.choice(["old", "blue", "river", "stone", "table"]) for _ in range(5)) + "-2024" for _ in range(1000)]
+    assert any(not re.search("[0-9]", key) for key in keys)
+    random_runs = spark.createDataFrame([(key,) for key in keys], "text string")
+    mixed = spark.createDataFrame([(text,) for text in keys[:100] + names], "text string")
+    few, many = dismissal_limits(random_runs), dismissal_limits(mixed)
+    assert few[4] < 0.001 < many[4]
+    found = lambda df, limits: df.where(F.size(secret_spans(F.col("text"), limits)) > 0).count()
+    assert found(random_runs, few) == len(keys)
+    assert found(mixed, many) <= len(keys) // 10 + len(names) // 20
+
+
 @pytest.mark.parametrize("group_rows", [1, 20_000])
 def test_repeated_passages_equal_brute_force(spark, nothing, group_rows):
     rng = random.Random(11)
