@@ -4,7 +4,8 @@ A compressor that already knows a licence's wording needs few bytes for a text
 that repeats it.  Every block of lines that might state a licence is compressed
 alone and with each known wording as a raw dictionary; the bytes saved rank the
 wordings.  Compression forgives small changes that can alter a licence, so a
-winner only counts once a word-by-word comparison finds hardly any difference.
+winner only counts once a word-by-word comparison finds hardly any difference, and
+none in the phrases that tell the licence from its relatives.
 """
 
 from __future__ import annotations
@@ -53,6 +54,10 @@ class Wording:
         self.license_id = license_id
         plain = _plain(text)
         self.words = plain.decode().split()
+        # Word ranges of the phrases in brackets.
+        ends = [len(_WORD.findall(part)) for part in re.split(r"[\[\]]", text)]
+        ends = [sum(ends[:i + 1]) for i in range(len(ends))]
+        self.exact = list(zip(ends[::2], ends[1::2]))
         known = zstandard.ZstdCompressionDict(plain, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
         self.full_saving = max(1, self.saving(plain, compressed_size(plain)))
@@ -61,11 +66,14 @@ class Wording:
         """Bytes that knowing the wording saves on a block that takes ``alone`` bytes by itself."""
         return alone - len(self._compressor.compress(block))
 
-    def differences(self, words: list[str]) -> list[str]:
-        """Words missing from (``-``) or added to (``+``) the wording where the block comes closest to it."""
+    def differences(self, words: list[str]) -> list[str] | None:
+        """Words missing from (``-``) or added to (``+``) the wording where the block comes closest to it.
+
+        None when a phrase that must be exact differs.
+        """
         blocks = [b for b in SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks() if b.size]
-        if not blocks:
-            return [f"-{word}" for word in self.words]
+        if not blocks or not all(any(b.a <= low and high <= b.a + b.size for b in blocks) for low, high in self.exact):
+            return None
         found, at, own = [], blocks[0].b, 0
         for block in blocks:
             found += [f"-{word}" for word in self.words[own:block.a]] + [f"+{word}" for word in words[at:block.b]]
@@ -95,7 +103,7 @@ def find_licenses(text: str | None, least_saving: float = 0.5, tolerance: float
             if saved < least_saving * wording.full_saving:
                 break
             differences = wording.differences(words)
-            if (len(differences) <= tolerance * len(wording.words)
+            if (differences is not None and len(differences) <= tolerance * len(wording.words)
                     and saved > best.get(wording.license_id, {"saved_bytes": -1})["saved_bytes"]):
                 best[wording.license_id] = {"license": wording.license_id, "saved_bytes": saved, "differences": differences}
     return [best[name] for name in sorted(best)]
@@ -105,7 +113,8 @@ def stated_licenses(text: Column) -> Column:
     """The licences stated in each whole text of a column, as an array of structs.
 
     A wording counts when it saves at least half of what it saves on itself and at
-    most one word in twenty differs.  Null and empty texts state none.
+    most one word in twenty differs, none of them in a phrase that tells the licence
+    from its relatives.  Null and empty texts state none.
     """
     @F.arrow_udf(LICENSES)
     def scan(texts: pa.Array) -> pa.Array:

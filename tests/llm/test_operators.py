@@ -197,6 +197,37 @@ def test_licenses_need_the_exact_wording(docs, nothing):
     assert nothing.select(stated_licenses(F.col("text"))).count() == 0
 
 
+@pytest.mark.parametrize("expected, name, version", [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"), (None, "General", "4")])
+def test_gnu_licenses_are_told_apart(expected, name, version):
+    for thing in ("program", "library"):
+        header = f"""# This {thing} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {name} Public License as published by
+# the Free Software Foundation; either version {version} of the License, or
+# (at your option) any later version."""
+        assert [x["license"] for x in find_licenses(header)] == ([expected] if expected else [])
+
+
+def test_bsd_licenses_are_told_apart():
+    terms = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\nAND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    names = lambda text: [x["license"] for x in find_licenses(text)]
+    assert names(terms + end) == ["BSD-2-Clause"]
+    assert names(terms + third + end) == ["BSD-3-Clause"]
+
+
 def test_language_identification(spark, docs, nothing):
     rng = random.Random(8)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ber"]}
