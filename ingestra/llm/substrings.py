@@ -1,15 +1,16 @@
-"""Removal of passages that occur more than once, found with prefix-partitioned suffix trees.
+"""Removal of passages that occur more than once, found by sorting fixed-length windows in groups.
 
-A suffix tree over a whole corpus fits nowhere, but suffixes that start alike can
-be split off by their first words and each group gets a tree of its own.  Its
-internal nodes at the window's depth are exactly the windows that occur twice.
+A suffix tree over a whole corpus fits nowhere, and only its internal nodes at the
+window's depth matter here: they are exactly the windows that occur twice.  Sorted
+suffixes, cut at the window's length, show the same windows as equal neighbours,
+so no tree is built.
 
 Two things keep the groups small.  Windows are grouped by their anchor, the
 eight-word gram with the smallest hash inside them: equal windows have equal
 anchors, and one row carries all neighbouring windows of an anchor.  And only
 anchors that occur twice are looked at.  Where an anchor is so common that its
 group would not fit in memory, the prefix is lengthened to the whole window, so
-its suffixes spread over many groups that need no tree.  Copies of such a window
+its suffixes spread over many groups that need no sorting.  Copies of such a window
 that one task reads are settled there; only the first goes on to its group, which
 thus grows with the number of tasks and not with the number of copies.
 """
