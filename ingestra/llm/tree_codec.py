@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ingestra.llm.pretokens import SPLIT, Remembered, chunks, is_word
 
-LEAF_BYTES = 32
+LEAF_BYTES = 16
 _BYTES = [bytes([b]) for b in range(256)]
 
 
@@ -200,7 +200,9 @@ def encode_bpe(spark: SparkSession, text: Column, rank_file: str) -> Column:
     """The token ids of a text column as ARRAY<INT>, without special tokens.
 
     Whole texts are encoded.  Null and empty texts give an empty array.  The
-    rank file is read by the driver and shipped to the executors.
+    rank file is read by the driver and shipped to the executors.  The function
+    is marked as non-deterministic, although it is not, so that Spark encodes a
+    text once however many columns are derived from its ids.
     """
     with open(rank_file, "rb") as file:
         shipped = spark.sparkContext.broadcast(file.read())
@@ -211,7 +213,7 @@ def encode_bpe(spark: SparkSession, text: Column, rank_file: str) -> Column:
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decode_bpe(spark: SparkSession, ids: Column, rank_file: str) -> Column:
