@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ingestra.llm.decontamination import leaked_items
 from ingestra.llm.language_id import identify_language, train_language_models
 from ingestra.llm.licenses import stated_licenses
+from ingestra.llm.periodic_runs import periodic_runs, strongest_run
 from ingestra.llm.quality import judge_quality
 from ingestra.llm.secrets import KINDS, dismissal_limits, secret_spans
 from ingestra.llm.simhash import near_duplicate_groups
@@ -129,3 +130,14 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence a document states, with the bytes its wording saved and the words that differ."""
     return (documents(spark, folder).select("doc_id", F.explode_outer(stated_licenses(F.col("text"))).alias("found"))
             .where("found IS NOT NULL").select("doc_id", "found.*"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs: their number, the strongest one, and digests of all and of what is left."""
+    listed = F.array_join(F.transform("periodic.runs", lambda r: F.concat(
+        F.concat_ws(",", *(r[part].cast("string") for part in ("start", "length", "period"))), F.lit("\n"))), "")
+    return (docs.select("doc_id", periodic_runs(F.col("text")))
+            .withColumn("best", strongest_run(F.col("periodic.runs")))
+            .select("doc_id", F.size("periodic.runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256")))
