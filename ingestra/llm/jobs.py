@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ingestra.llm.decontamination import leaked_items
 from ingestra.llm.language_id import identify_language, train_language_models
 from ingestra.llm.licenses import stated_licenses
+from ingestra.llm.ngram_model import score_texts
 from ingestra.llm.periodic_runs import periodic_runs, strongest_run
 from ingestra.llm.quality import judge_quality
 from ingestra.llm.secrets import KINDS, dismissal_limits, secret_spans
@@ -141,3 +142,10 @@ def document_runs(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.size("periodic.runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
                     F.expr("1000 * best.length div best.period").alias("exponent_milli"),
                     F.sha2(listed, 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256")))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a model learnt from six of seven folds."""
+    docs = documents(spark, folder).withColumn("trains", _fold(7) != 2)
+    return (score_texts(docs, "trains")
+            .select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
