@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestra.llm.alignment import align_tokenizers
 from ingestra.llm.decontamination import leaked_items
 from ingestra.llm.language_id import identify_language, train_language_models
 from ingestra.llm.licenses import stated_licenses
@@ -149,3 +150,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).withColumn("trains", _fold(7) != 2)
     return (score_texts(docs, "trains")
             .select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    return align_tokenizers(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"),
+                            digest_groups=True).withColumnRenamed("groups", "groups_sha256")
