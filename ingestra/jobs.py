@@ -22,6 +22,7 @@ from ingestra.operators import traffic as TR
 from ingestra.plans import ingest as I
 from ingestra.plans import reports as REP
 from ingestra.plans.dataset import Dataset
+from ingestra.plans.maintenance import union
 from ingestra.session import scratch_path
 from ingestra.sources import dead_letter_topic as DLT
 from ingestra.sources import export_lines as EL
@@ -101,9 +102,9 @@ def new_dataset(spark: SparkSession, name: str) -> Dataset:
 
 
 def plan(spark: SparkSession, folder: str, atomic: bool = False) -> I.BatchPlan:
-    """Judge the feed without writing; reports read the judgement once, so it is not cached."""
+    """Judge the feed without writing."""
     return I.plan_batch(I.stream_input(messages(spark, folder)), I.seed_rows(known_columns(spark, folder)),
-                        atomic=atomic, cache_judged=False)
+                        atomic=atomic)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -124,7 +125,7 @@ def from_plan(spark: SparkSession, folder: str, build, name: str) -> DataFrame:
 
 def ingested(spark: SparkSession, folder: str, name: str, atomic: bool = False) -> tuple[Dataset, DataFrame]:
     ds = new_dataset(spark, name)
-    out = I.ingest_batch(I.stream_input(messages(spark, folder)), ds, 0, known_columns(spark, folder), atomic=atomic)
+    out = I.ingest_batch(I.stream_input(messages(spark, folder)), ds, 0, known_columns(spark, folder), writer="batch", atomic=atomic)
     return ds, out
 
 
@@ -218,9 +219,8 @@ def seed_registry_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Registry rows for existing tables; the tables are registered in a fresh dataset."""
     kc = known_columns(spark, folder)
     ds = new_dataset(spark, "seed")
-    seed = I.seed_rows(kc)
-    ds.write_registry(-1, seed)
-    ds.ensure_tables(seed)
+    I.seed(ds, kc)
+    ds.sync_catalog()
     return REP.seed_registry_from_catalog(kc)
 
 
@@ -322,7 +322,7 @@ def write_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return ds.dead_letters().select("message_id", "table_name", "reason", "raw")
 
 
-def _table_summaries(ds: Dataset, with_columns: bool) -> DataFrame:
+def table_summaries(ds: Dataset) -> DataFrame:
     parts = []
     for table in ds.tables():
         df = ds.table(table)
@@ -334,22 +334,19 @@ def _table_summaries(ds: Dataset, with_columns: bool) -> DataFrame:
                                           F.lit(len(names)).cast("int").alias("columns"),
                                           F.lit(",".join(n.lower() for n in names)).alias("column_list"),
                                           "rows_with_session", "ab_bucket_sum"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("rows") > 0)
+    return union(parts).where(F.col("rows") > 0)
 
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Read back every ingested table: rows, width and check values."""
     ds, _ = ingested(spark, folder, "ingest-summary")
-    return _table_summaries(ds, True).select("table_name", "rows", "columns", "rows_with_session", "ab_bucket_sum")
+    return table_summaries(ds).select("table_name", "rows", "columns", "rows_with_session", "ab_bucket_sum")
 
 
 def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Read back each written table: rows and columns in table order."""
     ds, _ = ingested(spark, folder, "write-tables")
-    return _table_summaries(ds, True).select("table_name", "rows", "column_list")
+    return table_summaries(ds).select("table_name", "rows", "column_list")
 
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,20 +375,20 @@ def volume_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_export_files(spark: SparkSession, folder: str) -> DataFrame:
     ds = new_dataset(spark, "backfill")
-    out = I.ingest_batch(EL.export_input(export_lines(spark, folder)), ds, 0, known_columns(spark, folder))
+    out = I.ingest_batch(EL.export_input(export_lines(spark, folder)), ds, 0, known_columns(spark, folder), writer="batch")
     return out.select("file_path", "line_no", "table_name", "route", "outcome", "reason")
 
 
 def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     ds = new_dataset(spark, "all-sources")
     inputs = I.stream_input(messages(spark, folder)).unionByName(EL.export_input(export_lines(spark, folder)))
-    out = I.ingest_batch(inputs, ds, 0, known_columns(spark, folder))
+    out = I.ingest_batch(inputs, ds, 0, known_columns(spark, folder), writer="batch")
     return out.select("source", "source_id", "table_name", "route", "outcome", "reason")
 
 
 def redrive_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     ds = new_dataset(spark, "redrive")
-    out = I.ingest_batch(DLT.redrive_input(dead_letter_messages(spark, folder)), ds, 0, known_columns(spark, folder))
+    out = I.ingest_batch(DLT.redrive_input(dead_letter_messages(spark, folder)), ds, 0, known_columns(spark, folder), writer="batch")
     return out.select(*OUTCOME_COLUMNS)
 
 
@@ -399,23 +396,6 @@ def dead_letter_report(spark: SparkSession, folder: str) -> DataFrame:
     return DLT.dead_letter_report(dead_letter_messages(spark, folder))
 
 
-def retry_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest one batch per UTC day, replay every batch, and read the dataset back."""
-    ds = new_dataset(spark, "retry")
-    kc = known_columns(spark, folder)
-    msgs = raw_messages(spark, folder).withColumn("day", F.to_date("publish_time"))
-    days = sorted(r["day"] for r in msgs.select("day").distinct().collect())
-    for attempt in range(2):
-        for batch_id, day in enumerate(days):
-            I.ingest_batch(I.stream_input(msgs.where(F.col("day") == F.lit(day)).drop("day")), ds, batch_id, kc)
-    stored = _table_summaries(ds, False).select("table_name", "rows")
-    dead = ds.dead_letters().groupBy("table_name").agg(F.count(F.lit(1)).alias("dead_letters"))
-    return (stored.join(dead, stored["table_name"].eqNullSafe(dead["table_name"]), "full")
-            .select(F.coalesce(stored["table_name"], dead["table_name"]).alias("table_name"),
-                    F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                    F.coalesce("dead_letters", F.lit(0)).cast("long").alias("dead_letters")))
-
-
 # -- profiles and traffic ----------------------------------------------------
 
 def field_kind_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,26 +472,3 @@ def top_tables_by_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_per_table(spark: SparkSession, folder: str) -> DataFrame:
     return TR.sample_per_table(analyzed(spark, folder))
-
-
-# -- maintenance -------------------------------------------------------------
-
-def merge_by_event_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest, then merge every table by event_id keeping the earliest message's row."""
-    from ingestra.plans.maintenance import merge_counts
-    ds = new_dataset(spark, "merge")
-    out = I.ingest_batch(I.stream_input(messages(spark, folder)), ds, 0, known_columns(spark, folder),
-                         merge_key="event_id")
-    return merge_counts(ds, out)
-
-
-def compact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest as weekly batches (each leaving small files per table), then compact every table."""
-    from ingestra.plans.maintenance import compact_tables as compact
-    ds = new_dataset(spark, "compact")
-    kc = known_columns(spark, folder)
-    msgs = raw_messages(spark, folder).withColumn("week", F.date_trunc("week", "publish_time"))
-    weeks = sorted(r["week"] for r in msgs.select("week").distinct().collect())
-    for batch_id, week in enumerate(weeks):
-        I.ingest_batch(I.stream_input(msgs.where(F.col("week") == F.lit(week)).drop("week")), ds, batch_id, kc)
-    return compact(ds)

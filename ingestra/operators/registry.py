@@ -69,8 +69,7 @@ def first_sightings(analyzed: DataFrame) -> DataFrame:
 def new_columns_first_sighting(analyzed: DataFrame, prior: DataFrame) -> DataFrame:
     """Columns added by the batch under the default rule: first sightings not already known."""
     firsts = first_sightings(analyzed)
-    return (firsts.join(F.broadcast(prior.select("table_name", "column_name")),
-                        ["table_name", "column_name"], "left_anti")
+    return (firsts.join(prior.select("table_name", "column_name"), ["table_name", "column_name"], "left_anti")
             .withColumn("known", F.lit(False)))
 
 

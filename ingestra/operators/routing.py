@@ -2,9 +2,9 @@
 
 The registry is reduced to one row per table holding a map from column name to
 ``(type, mode, added_seq)`` and the table's creation ``seq``.  That frame is
-schema-sized, so it is broadcast (behind a size check) and every message is
-judged in place with higher-order functions over its own fields: no shuffle of
-the events is needed.  Because ``added_seq`` records when each column appeared,
+schema-sized, so Spark's own size check broadcasts it and every message is
+judged in place with higher-order functions over its own fields, without a
+shuffle of the events.  Because ``added_seq`` records when each column appeared,
 "the schema just before message m" is simply the columns with
 ``added_seq < seq(m)``, which is how a sequential rule is evaluated in parallel.
 """
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from ingestra.functions import json as J
 
-# Registries up to this many columns are broadcast; larger ones use a shuffle join.
-BROADCAST_MAX_COLUMNS = 200_000
-
 
 def registry_by_table(registry: DataFrame) -> DataFrame:
     """One row per table: ``cols`` (name -> type, mode, added_seq) and ``created_seq``."""
@@ -62,8 +59,7 @@ def converts_sql(v: str, vt: str, type_col: str, mode_col: str) -> str:
     return slot_filled_sql(typed_value_sql(v, vt, type_col, mode_col), type_col, mode_col)
 
 
-def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
-          registry_columns: int | None = None) -> DataFrame:
+def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False) -> DataFrame:
     """Give every message its route, outcome and reason.
 
     Adds ``route`` (invalid, create, conflict, evolve, direct), ``outcome``
@@ -74,10 +70,7 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False,
     (``val``, one slot per type) and whether it converts (``ok``).  Each value
     is converted once here; writers only pick the slot.
     """
-    tables = registry_by_table(registry)
-    if registry_columns is None or registry_columns <= BROADCAST_MAX_COLUMNS:
-        tables = F.broadcast(tables)
-    df = analyzed.join(tables, "table_name", "left")
+    df = analyzed.join(registry_by_table(registry), "table_name", "left")
     tag1 = ("transform(cells, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
             " 'vt', x.vt, 'v', x.v, 'col', element_at(cols, x.field)))")
     val = typed_value_sql("x.v", "x.vt", "x.col.type", "x.col.mode")

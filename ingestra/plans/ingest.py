@@ -6,19 +6,16 @@ One batch runs as:
    messages (``seq``); the full rows are de-duplicated (copies collapse
    map-side) and joined to their numbers, so payloads are shuffled once.
 2. ``analyze_messages``: decode, parse, name checks, typing; per message, no
-   shuffle.  The body and typed cells are persisted, because several jobs
-   read them.
+   shuffle.  The body and typed cells are persisted, because two jobs read them.
 3. Registry: the columns the batch adds, from a map-side-combined aggregate
-   (or the atomic fold).  Only this schema-sized result reaches the Spark
-   driver, which issues the DDL.
-4. ``judge``: every message against the columns that existed just before it,
-   through a broadcast of the per-table registry.
-5. Writes: the outcome log first (it fills the cache), then concurrently one
-   partition overwrite per destination table, the dead letters and the
-   batch's registry rows, all under ``ingest_batch_id``.
-
-Replaying a batch id overwrites exactly what it wrote before, so a retried
-batch stores nothing twice.
+   (or the atomic fold).  Only this schema-sized result reaches the Spark driver.
+4. ``judge``: every message against the columns that existed just before it.  The
+   result is written once, cut by outcome and destination.
+5. Writes, from that copy and at the same time: each table's rows, the dead letters
+   and the outcomes.  Then the copy is removed and the batch is committed to the log.
+
+A batch that fails leaves nothing that can be seen, and one that is committed is
+not run again, so a retried or replayed batch stores nothing twice.
 """
 
 from __future__ import annotations
@@ -31,11 +28,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestra.functions.names import BATCH_COLUMN
 from ingestra.operators import registry as R
 from ingestra.operators.envelope import analyze_messages
-from ingestra.operators.routing import judge, record_column
-from ingestra.plans.dataset import Dataset
+from ingestra.operators.routing import judge, record_column, slot_name
+from ingestra.plans.dataset import DEAD_LETTER_SCHEMA, OUTCOME_SCHEMA, Change, Dataset, retried
+from ingestra.plans.merge import Merge
+from ingestra.session import local_frame
 
 # The judging order: time, then source (landed files before the live stream), then id.
 ORDER_COLUMNS = ["publish_time", "source_rank", "message_id", "file_path", "line_no"]
@@ -133,15 +131,12 @@ class BatchPlan:
         return self.prior_rows + self.new_rows
 
     def release(self) -> None:
-        self.judged.unpersist()
         self.analyzed.unpersist()
 
 
 def _new_column_rows(analyzed: DataFrame, prior_rows: list[dict], atomic: bool) -> list[dict]:
     spark = analyzed.sparkSession
-    prior_df = spark.createDataFrame(
-        [(r["table_name"], r["column_name"], r["type"], r["mode"]) for r in prior_rows],
-        "table_name string, column_name string, type string, mode string")
+    prior_df = registry_frame(spark, prior_rows, [])
     if atomic:
         added = R.fold_atomic(analyzed, prior_df, prior_rows=prior_rows)
     else:
@@ -160,17 +155,12 @@ def _new_column_rows(analyzed: DataFrame, prior_rows: list[dict], atomic: bool)
 def registry_frame(spark: SparkSession, prior_rows: list[dict], new_rows: list[dict]) -> DataFrame:
     data = [(r["table_name"], r["column_name"], r["type"], r["mode"], -1, True) for r in prior_rows]
     data += [(r["table_name"], r["column_name"], r["type"], r["mode"], int(r["added_seq"]), False) for r in new_rows]
-    return spark.createDataFrame(data, R.REGISTRY_SCHEMA)
+    return local_frame(spark, data, R.REGISTRY_SCHEMA)
 
 
 def plan_batch(inputs: DataFrame, prior_rows: list[dict], atomic: bool = False, integers: bool = False,
-               exclude: Sequence[str] = (), partitions: int | None = None,
-               cache_judged: bool = True) -> BatchPlan:
-    """Sequence, analyze and judge one batch against ``prior_rows`` (no writes).
-
-    ``cache_judged=False`` suits callers that read the judgement only once.
-    """
-    spark = inputs.sparkSession
+               exclude: Sequence[str] = (), partitions: int | None = None) -> BatchPlan:
+    """Sequence, analyze and judge one batch against ``prior_rows`` (no writes); read the judgement once."""
     analyzed = analyze_messages(sequence(inputs, partitions), exclude=exclude, integers=integers)
     # Only what judging and writing need is cached: the body once (as ``raw``)
     # and the typed cells, not the payload, parsed root and field analysis.
@@ -179,66 +169,104 @@ def plan_batch(inputs: DataFrame, prior_rows: list[dict], atomic: bool = False,
         *kept, "seq", "bad_encoding", "raw", "table_name", "cells", "reason", "location",
     ).persist(StorageLevel.MEMORY_AND_DISK)
     new_rows = _new_column_rows(analyzed, prior_rows, atomic)
-    reg = registry_frame(spark, prior_rows, new_rows)
-    judged = judge(analyzed, reg, atomic=atomic, registry_columns=len(prior_rows) + len(new_rows))
-    if cache_judged:
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge(analyzed, registry_frame(inputs.sparkSession, prior_rows, new_rows), atomic=atomic)
     return BatchPlan(analyzed, judged, prior_rows, new_rows)
 
 
-def ingest_batch(inputs: DataFrame, dataset: Dataset, batch_id: int, known_columns: DataFrame | None = None,
-                 atomic: bool = False, integers: bool = False, exclude: Sequence[str] = (),
-                 partitions: int | None = None, merge_key: str | None = None, writer: str = "batch") -> DataFrame:
+def seed(dataset: Dataset, known_columns: DataFrame | None) -> None:
+    """Start the dataset from tables that exist before the first batch, once."""
+    while known_columns is not None and dataset.batch_of("catalog", -1) is None:
+        version = dataset.version
+        columns = [{k: r[k] for k in ("table_name", "column_name", "type", "mode", "position")} for r in seed_rows(known_columns)]
+        dataset.commit(Change("catalog", -1, columns=columns), version)
+
+
+def typed_rows(values: DataFrame, columns: list[dict]) -> DataFrame:
+    """One table's rows from staged values, each column in its type, in table order."""
+    # One call with SQL text: wide tables have many columns, and every small batch writes many tables.
+    return values.selectExpr(*(f"element_at(_vals, '{c['column_name']}').{slot_name(c['type'], c['mode'])} AS `{c['column_name']}`"
+                               for c in sorted(columns, key=lambda c: c["position"])))
+
+
+def write_batch(inputs: DataFrame, dataset: Dataset, number: int, writer: str, version: int,
+                merge_key: str | None = None, parallelism: int = 8, **options) -> Change:
+    """Judge a batch against the dataset's columns at ``version`` and write all it brings, without committing it."""
+    change = Change(writer, number)
+    staged = f"{dataset.root}/_staged/{change.part}"
+    written = [staged]
+    plan = plan_batch(inputs, dataset.columns(version), **options)
+    try:
+        stored = F.col("outcome") == "stored"
+        rows = plan.judged.select(
+            *(c for c in INPUT_COLUMNS if c not in ("ordering_key", "payload")), "seq", "table_name", "route", "outcome",
+            F.col("final_reason").alias("reason"), F.col("final_location").alias("location"),
+            F.when(~stored, F.col("raw")).alias("raw"), F.when(~stored, record_column()).alias("record"),
+            F.when(stored, F.expr("map_from_entries(transform(judged, x -> struct(x.field, x.val)))")).alias("_vals"),
+            F.when(stored, F.col("table_name")).alias("_table"))
+        retried(lambda: rows.write.mode("overwrite").partitionBy("outcome", "_table").parquet(staged))
+        judged = dataset.spark.read.schema(rows.schema).parquet(staged)
+
+        columns: dict[str, list[dict]] = {}
+        for c in plan.all_rows:
+            columns.setdefault(c["table_name"], []).append(c)
+        change.columns = [{**{k: r[k] for k in ("table_name", "column_name", "type", "mode", "position", "first_message_id")},
+                           "first_time": str(r["first_time"])} for r in plan.new_rows]
+        tables = dataset.folders(f"{staged}/outcome=stored", "_table")
+        change.dead_letters = bool(dataset.folders(f"{staged}/outcome=dead_letter", "_table"))
+        merge = Merge(dataset, change, judged, merge_key, version) if merge_key and tables else None
+        if merge:
+            written.append(dataset.key_path(change.part))
+            retried(merge.write_keys)
+            change.merged = True
+
+        def table_write(table: str):
+            values = judged.where(stored & (F.col("_table") == table))
+            values = merge.kept(values, table) if merge else values
+            return typed_rows(values, columns[table]), dataset.table_path(table, change.part)
+
+        writes = [(judged.select(*OUTCOME_SCHEMA.names), dataset.outcome_path(change.part)), *map(table_write, tables)]
+        for table in tables:
+            change.parts[table][None] = change.part
+        if change.dead_letters:
+            writes.append((judged.where(~stored).select(*DEAD_LETTER_SCHEMA.names[:-1]), dataset.waiting_letters(change.part)))
+        if merge:
+            writes += merge.rewrites(columns)
+        written += [path for _, path in writes]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda w: retried(lambda: w[0].write.mode("overwrite").parquet(w[1])), writes))
+    except BaseException:
+        dataset.discard(written)
+        raise
+    finally:
+        plan.release()
+    dataset.discard([staged])
+    return change
+
+
+def ingest_batch(inputs: DataFrame, dataset: Dataset, number: int, known_columns: DataFrame | None = None, *,
+                 writer: str, atomic: bool = False, integers: bool = False, exclude: Sequence[str] = (),
+                 partitions: int | None = None, merge_key: str | None = None) -> DataFrame:
     """Ingest one batch into ``dataset`` and return its per-message outcomes.
 
-    ``batch_id`` counts the batches of ``writer``.  Jobs that write to the same
-    dataset need different writer names: each then replays only its own batches
-    and sees the columns that all batches before it left.
+    ``number`` counts the batches of ``writer``, which names the job; jobs that
+    write to the same dataset need different names.  A batch that was committed
+    before is not ingested again: its outcomes are returned.  When another job
+    changes the same tables' columns meanwhile, the batch is judged again.
 
     With ``merge_key`` (such as ``event_id``), rows are merged into their
     tables instead of appended: of rows sharing a key, the earliest message's
-    is kept.
+    is kept, whichever batch brings it.
 
     ``inputs`` has the common input shape (see :func:`stream_input`).
     ``known_columns`` seeds the registry with tables that exist before the
-    first batch.  Replaying a writer's ``batch_id`` overwrites its own output.
+    first batch.
     """
-    spark = inputs.sparkSession
-    batch_id = dataset.assign_batch(writer, batch_id)
-    if known_columns is not None and not dataset.has_seed():
-        seed = seed_rows(known_columns)
-        for r in seed:
-            r["first_time"] = None
-        dataset.write_registry(-1, seed)
-    prior_rows = dataset.registry_rows(before_batch=batch_id)
-    for r in prior_rows:
-        r.pop(BATCH_COLUMN, None)
-    plan = plan_batch(inputs, prior_rows, atomic=atomic, integers=integers, exclude=exclude, partitions=partitions)
-    try:
-        dataset.ensure_tables(plan.all_rows, changed={r["table_name"] for r in plan.new_rows})
-        judged = plan.judged
-        batch = F.lit(batch_id).cast("long")
-
-        outcomes = judged.select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "seq",
-                                 "table_name", "route", "outcome", F.col("final_reason").alias("reason"),
-                                 F.col("final_location").alias("location"))
-        dataset.write_partition(outcomes, dataset.outcomes_path, batch_id)
-
-        # The outcome write above filled the batch cache; the remaining writes read it concurrently.
-        tables = sorted({r["table_name"] for r in plan.all_rows})
-        dead = (judged.where("outcome = 'dead_letter'")
-                .select("source", "source_id", "message_id", "file_path", "line_no", "publish_time", "table_name",
-                        F.col("final_reason").alias("reason"), F.col("final_location").alias("location"),
-                        "raw", record_column().alias("record")))
-        writes = [
-            lambda: dataset.write_tables(judged, plan.all_rows, batch_id, tables, merge_key=merge_key),
-            lambda: dataset.write_partition(dead, dataset.dead_letter_path, batch_id),
-            lambda: dataset.write_registry(batch_id, plan.new_rows),
-        ]
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for f in [pool.submit(w) for w in writes]:
-                f.result()
-    finally:
-        plan.release()
-    return (spark.read.schema(dataset.outcomes().schema).parquet(dataset.outcomes_path)
-            .where(F.col(BATCH_COLUMN) == batch_id))
+    seed(dataset, known_columns)
+    while (batch := dataset.batch_of(writer, number)) is None:
+        version = dataset.version
+        change = write_batch(inputs, dataset, number, writer, version, merge_key, atomic=atomic, integers=integers,
+                             exclude=exclude, partitions=partitions)
+        if dataset.commit(change, version) is None:
+            dataset.discard(dataset.paths_of(change))
+    dataset.deliver_dead_letters()
+    return dataset.outcomes(batch)

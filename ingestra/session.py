@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def build_session(master: str | None = None, app_name: str = "ingestra",
@@ -35,6 +38,13 @@ def build_session(master: str | None = None, app_name: str = "ingestra",
     return spark
 
 
+def local_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows of the driver as a DataFrame whose size Spark knows, so that it can choose joins by it."""
+    columns = list(zip(*rows)) if rows else [()] * len(schema.fields)
+    fields = to_arrow_schema(schema)
+    return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields), schema)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and job outputs.
 

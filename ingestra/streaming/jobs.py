@@ -2,12 +2,12 @@
 
 Ingestion keeps ``data`` untyped until ``foreachBatch``, because a streaming
 query has one fixed schema and the destination tables do not: each
-micro-batch is ingested by :func:`ingestra.plans.ingest.ingest_batch` with the
-micro-batch id as ``ingest_batch_id``.  Broker redeliveries are dropped with
+micro-batch is ingested by :func:`ingestra.plans.ingest.ingest_batch` under the
+stream's name and the micro-batch's number.  Broker redeliveries are dropped with
 keyed state on ``message_id`` (they can arrive long after the first copy, so no
 watermark bounds that state; the RocksDB provider keeps it on disk).  Spark
 commits source offsets only after ``foreachBatch`` returns, and a replayed
-micro-batch overwrites its own partitions, so a stop and restart loses and
+micro-batch that the dataset has committed is not ingested again, so a stop and restart loses and
 repeats nothing.
 """
 
@@ -54,11 +54,9 @@ def start_ingest_stream(spark: SparkSession, source: str | DataFrame, dataset: D
     ``atomic``, ``integers``, ``exclude`` and ``merge_key``.
 
     The dataset is bound to ``checkpoint``: starting with another checkpoint
-    on a used dataset is refused, since its batch ids would restart at 0.
+    on a used dataset is refused, since it would store the stream again.
     """
     dataset.claim(checkpoint)
-    # The catalog lives in the session; re-register stored tables before writing.
-    Dataset.open(spark, dataset.root, dataset.database, dataset.dead_letter_path)
     stream = distinct_message_stream(spark, source, max_files_per_trigger, file_glob)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,6 +64,7 @@ def start_ingest_stream(spark: SparkSession, source: str | DataFrame, dataset: D
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ingest_batch(stream_input(batch), dataset, batch_id, known_columns, writer=checkpoint, **options)
+            dataset.sync_catalog()
         finally:
             batch.unpersist()
 
