@@ -60,6 +60,29 @@ def number_text(v: str, vt: str) -> str:
             f" THEN cast({v} AS string) ELSE cast(cast({v} AS double) AS string) END")
 
 
+# Everything up to a number outside of texts, and the number; each match begins where the last one ended.
+_BEFORE_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9eE]*+)'''
+
+
+def written_data(body: str) -> str:
+    """The fields of a valid body's ``data`` by name, with every number as the text that the producer wrote.
+
+    A parsed number has lost its exact form: 1.50 has become 1.5, and of very long ones
+    only the first digits are left.  So numbers are put in quotes and parsed as texts.
+    """
+    quoted = f"regexp_replace({body}, r'(?s){_BEFORE_NUMBER}', '$1\"$2\"')"
+    return f"try_cast(try_variant_get(try_parse_json({quoted}), '$.data') AS map<string,variant>)"
+
+
+def whole_number(literal: str) -> str:
+    """A number literal in plain integer form with all digits, or NULL when it isn't whole."""
+    plain = f"regexp_extract({literal}, r'^(-?[0-9]+)([.]0+)?$', 1)"
+    exact = f"try_cast({literal} AS decimal(38,10))"
+    return (f"CASE WHEN {plain} = '-0' THEN '0' WHEN {plain} <> '' THEN {plain}"
+            f" WHEN {exact} = floor({exact}) THEN cast(cast({exact} AS decimal(38,0)) AS string)"
+            f" WHEN {exact} IS NULL THEN cast(try_cast({literal} AS decimal(38,0)) AS string) END")
+
+
 def strict_timestamp(s: str) -> str:
     """Instant of a day-first or year-first time text read as UTC, else NULL."""
     return (f"CASE WHEN {s} RLIKE '{DAY_FIRST_SHAPE}'"

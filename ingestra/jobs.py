@@ -466,6 +466,14 @@ def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return TR.player_sessions(analyzed(spark, folder))
 
 
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.retention_cohorts(analyzed(spark, folder))
+
+
+def purchase_report(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.purchase_report(analyzed(spark, folder))
+
+
 def top_tables_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     return TR.top_tables_by_volume(analyzed(spark, folder))
 

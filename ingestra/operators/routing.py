@@ -73,6 +73,12 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False) -> Dat
     df = analyzed.join(registry_by_table(registry), "table_name", "left")
     tag1 = ("transform(cells, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
             " 'vt', x.vt, 'v', x.v, 'col', element_at(cols, x.field)))")
+    # A text column takes numbers as written, also inside arrays; only messages with such a value are read again.
+    as_written = "coalesce(x.col.type = 'STRING' AND x.vt NOT IN ('STRING', 'BOOLEAN', 'ARRAY<STRING>'), false)"
+    written = f"CASE WHEN exists(_t1, x -> {as_written}) THEN transform_keys({J.written_data('raw')}, (k, v) -> lower(k)) END"
+    value = f"CASE WHEN {as_written} THEN coalesce(element_at(_written, x.field), x.v) ELSE x.v END"
+    tag1b = (f"transform(_t1, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode, 'col', x.col, 'v', {value},"
+             f" 'vt', CASE WHEN {as_written} THEN schema_of_variant({value}) ELSE x.vt END))")
     val = typed_value_sql("x.v", "x.vt", "x.col.type", "x.col.mode")
     tag2 = ("transform(_t1, x -> named_struct('field', x.field, 'type', x.type, 'mode', x.mode,"
             " 'vt', x.vt, 'v', x.v, 'col', x.col,"
@@ -99,7 +105,8 @@ def judge(analyzed: DataFrame, registry: DataFrame, atomic: bool = False) -> Dat
                       " THEN array_min(transform(filter(judged, x -> NOT x.ok), x -> x.field))"
                       " WHEN final_reason = 'unknown_field' THEN NULL ELSE location END")
     return (df.withColumn("_t1", F.expr(tag1))
-            .withColumn("_t2", F.expr(tag2)).drop("_t1")
+            .withColumn("_written", F.expr(written)).withColumn("_t1", F.expr(tag1b))
+            .withColumn("_t2", F.expr(tag2)).drop("_t1", "_written")
             .withColumn("judged", F.expr(tag3)).drop("_t2")
             .withColumn("route", F.expr(route))
             .withColumn("final_reason", F.expr(final_reason))

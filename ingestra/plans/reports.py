@@ -137,6 +137,7 @@ def to_typed_rows(plan: BatchPlan) -> DataFrame:
     slots = {
         "value_string": "s", "value_double": "d", "value_bigint": "i", "value_boolean": "b",
         "value_timestamp": "t", "list_string": "ls", "list_double": "ld", "list_boolean": "lb",
+        "list_bigint": "li", "list_timestamp": "lt",
     }
     outs = [F.col(f"x.val.{slot}").alias(name) for name, slot in slots.items()]
     return df.select("message_id", "table_name", F.col("x.field").alias("column_name"), *outs)

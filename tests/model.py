@@ -19,6 +19,24 @@ INTEGER = re.compile(r"-?(0|[1-9][0-9]*)")
 MISSING = object()
 
 
+class WrittenFloat(float):
+    """A number that keeps the text it was written as."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.written = text
+        return number
+
+
+class WrittenInt(int):
+    """A whole number that keeps the text it was written as."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.written = text
+        return number
+
+
 def parse_time(s):
     if not isinstance(s, str):
         return None
@@ -44,7 +62,8 @@ def strict_json(text):
     def bad_constant(_):
         raise ValueError("constant")
     try:
-        return True, json.loads(text, object_pairs_hook=hook, parse_constant=bad_constant)
+        return True, json.loads(text, object_pairs_hook=hook, parse_constant=bad_constant,
+                                parse_float=WrittenFloat, parse_int=WrittenInt)
     except (ValueError, RecursionError):
         return False, None
 
@@ -131,21 +150,6 @@ def analyze(payload, exclude=(), integers=False):
     return out
 
 
-def java_double_text(x: float) -> str:
-    if x == int(x) and abs(x) < 1e7:
-        return f"{x:.1f}"
-    if 1e-3 <= abs(x) < 1e7:
-        return repr(x)
-    mant, exp = f"{x:.17e}".split("e")
-    r = repr(x)
-    if "e" in r:
-        m, e = r.split("e")
-        if "." not in m:
-            m += ".0"
-        return f"{m}E{int(e)}"
-    return r
-
-
 def convert_scalar(v, t):
     k = kind(v)
     if t == "STRING":
@@ -154,7 +158,7 @@ def convert_scalar(v, t):
         if k == "boolean":
             return "true" if v else "false"
         if k == "number":
-            return str(v) if isinstance(v, int) else java_double_text(v)
+            return v.written
         return None
     if t == "FLOAT64":
         if k == "number":

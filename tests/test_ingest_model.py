@@ -44,7 +44,7 @@ def test_written_tables_match_model(spark, data_dir):
     known = spark.read.parquet(os.path.join(folder, "known_columns.parquet"))
     root = scratch_path(spark, "test-ingest")
     ds = Dataset(spark, root, os.path.basename(root))
-    out = I.ingest_batch(I.stream_input(msgs), ds, 0, known)
+    out = I.ingest_batch(I.stream_input(msgs), ds, 0, known, writer="batch")
     counts = {r.table_name: r.n for r in out.where("outcome = 'stored'").groupBy("table_name")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     m_msgs, m_known = _model_inputs(spark, folder)
@@ -55,7 +55,7 @@ def test_written_tables_match_model(spark, data_dir):
         names = [f.name for f in stored.schema.fields if f.name != "ingest_batch_id"]
         assert names == [c for c, _, _ in columns[table]]
     # Replaying the batch adds nothing.
-    I.ingest_batch(I.stream_input(msgs), ds, 0, known)
+    I.ingest_batch(I.stream_input(msgs), ds, 0, known, writer="batch")
     for table, n in counts.items():
         assert ds.table(table).count() == n
 

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from ingestra import jobs
+from ingestra import jobs, lifecycle
 from ingestra.operators.traffic import player_sessions
 from ingestra.oracle import ORACLE_SQL
 from tests import model
@@ -94,7 +94,7 @@ def test_oracle_sql(spark, small, name):
 
 def test_merge_by_event_id_matches_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    got = {r.table_name: (r.rows, r.merged_away) for r in jobs.merge_by_event_id(spark, folder).collect()}
+    got = {r.table_name: (r.rows, r.merged_away) for r in lifecycle.merge_by_event_id(spark, folder).collect()}
     msgs = [(r.message_id, r.publish_time, r.payload) for r in jobs.messages(spark, folder).collect()]
     known = [(r.table_name, r.column_name, r.data_type, r.column_mode) for r in
              jobs.known_columns(spark, folder).orderBy("table_name", "ordinal_position").collect()]

@@ -75,7 +75,7 @@ def test_failed_table_write_is_tried_again(spark, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", fails_once)
     ds = Dataset(spark, scratch_path(spark, "test-retry"), "test_retry")
-    I.ingest_batch(I.stream_input(_messages(spark, 0, [_event(a=1), _event(a=2)])), ds, 0)
+    I.ingest_batch(I.stream_input(_messages(spark, 0, [_event(a=1), _event(a=2)])), ds, 0, writer="batch")
     assert failed
     assert sorted(r.a for r in ds.table("t").collect()) == [1, 2]
 
