@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"\w+")
 _BLOCK = 8
 _K1, _B = 1.2, 0.75
+# How much of the overlap that is asked of a whole item its question and its answer need each: one changed
+# word breaks five sequences, which is much of a short part.
+_PART_SHARE = 0.6
 LEAKS = "array<struct<item_id:string,score:double,question_overlap:double,answer_overlap:double>>"
 
 
@@ -47,7 +50,7 @@ class ItemIndex:
         # Items of like length have like impacts, so sorting makes the blocks' maxima tight.
         parts = sorted((x for x in parts if any(x[1])), key=lambda x: sum(map(len, x[1])))
         self._ids = [item_id for item_id, _ in parts]
-        self._parts = [[_shingles(part, shingle_words) for part in both] for _, both in parts]
+        self._parts = [[_shingles(part, shingle_words) for part in (*both, both[0] + both[1])] for _, both in parts]
         bags = [Counter(question + answer) for _, (question, answer) in parts]
         lengths = [sum(bag.values()) for bag in bags]
         self.passage_words = 2 * max(lengths, default=1)
@@ -89,11 +92,12 @@ class ItemIndex:
             inside, passage = None, words[start:start + size]
             for item, score in self.retrieve(set(known[start:start + size]) - {None}):
                 inside = inside or {n: _shingles(passage, n) for n in range(1, self._size + 1)}
-                shares = []
-                for part in self._parts[item]:
-                    width = len(next(iter(part))) if part else 1
-                    shares.append(len(part & inside[width]) / len(part) if part else 1.0)
-                if min(shares) >= self._overlap and score > best.get(item, {"score": -1})["score"]:
+                hits = [len(part & inside[len(next(iter(part)))]) if part else 0 for part in self._parts[item]]
+                sizes = list(map(len, self._parts[item]))
+                shares = [hit / size if size else 1.0 for hit, size in zip(hits, sizes)]
+                # Question and answer may stand apart, so the sequences across their border don't have to be there.
+                whole = max(shares[2], (hits[0] + hits[1]) / (sizes[0] + sizes[1]))
+                if whole >= self._overlap and min(shares[:2]) >= _PART_SHARE * self._overlap and score > best.get(item, {"score": -1})["score"]:
                     best[item] = {"item_id": self._ids[item], "score": score,
                                   "question_overlap": shares[0], "answer_overlap": shares[1]}
         return [best[item] for item in sorted(best)]
@@ -104,8 +108,8 @@ def leaked_items(text: Column, items: DataFrame, threshold: float = 0.6, overlap
     """The test items that each whole text of a column contains, as an array of structs.
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  An item is leaked when
-    its relative BM25 score reaches ``threshold`` and at least ``overlap`` of the
-    five-word sequences of its question, and of its answer, are in one passage.
+    its relative BM25 score reaches ``threshold`` and at least ``overlap`` of its
+    five-word sequences, and six tenths of that share of its question's and of its answer's, are in one passage.
     The driver reads the items in blocks of ``index_items``, and one index of that
     bounded size at a time goes to the executors.  Items without words are never
     leaked, and null or empty texts leak nothing; an empty part of an item needs

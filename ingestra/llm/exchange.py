@@ -78,11 +78,11 @@ def read_in_blocks(docs: DataFrame, columns: list[str], text_col: str,
         held, size = [], 0
         for batch in batches:
             for part in _slices(batch, batch.schema.get_field_index(text_col)):
-                held.append(part[0])
-                size += part[1]
-                if size >= BLOCK_BYTES:
+                if held and size + part[1] > BLOCK_BYTES:
                     yield block(held)
                     number, held, size = number + 1, [], 0
+                held.append(part[0])
+                size += part[1]
         if held:
             yield block(held)
 

@@ -135,19 +135,21 @@ def train_language_models(labelled: DataFrame, rows_per_language: int = 1000,
                           text_col: str = "text", lang_col: str = "lang") -> LanguageModels | None:
     """Fit one model per language on a bounded sample of labelled texts.
 
-    About ``rows_per_language`` whole texts of each language are used, chosen by a
+    About ``rows_per_language`` different whole texts of each language are used, chosen by a
     hash of the text, four fifths for the n-gram counts and the rest to calibrate
     confidence and rejection.  Rows without a text or a language are left out;
     without any row there is no model.
     """
     rows = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .where("lang IS NOT NULL AND text <> ''"))
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies are drawn together, so they count as one text.
+    texts = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not sizes:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, rows_per_language / n)))
     point = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 / share[F.col("lang")]
-    sample = rows.withColumn("point", point).where("point < 1")
+    sample = rows.withColumn("point", point).where("point < 1").dropDuplicates(["lang", "text"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,7 +33,10 @@ SOFTWARE IS PROVIDED] "AS IS", WITHOUT WARRANTY OF ANY KIND""",
         "This work is licensed under the GNU General Public License, version 3.",
         _GNU.format("General Public", "3"),
     ),
-    "GPL-2.0": (_GNU.format("General Public", "2"),),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        _GNU.format("General Public", "2"),
+    ),
     "LGPL-3.0": (_GNU.format("Lesser General Public", "3"),),
     "LGPL-2.1": (_GNU.format("Lesser General Public", "2.1"),),
     "AGPL-3.0": (_GNU.format("Affero General Public", "3"),),
@@ -45,6 +48,10 @@ SOFTWARE IS PROVIDED] "AS IS", WITHOUT WARRANTY OF ANY KIND""",
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
     "BSD-3-Clause": (
         _BSD.format("""Neither the name of the copyright holder nor the names of its contributors [may be used to endorse or
 promote products] derived from this software without specific prior written permission. """),

@@ -24,12 +24,18 @@ from ingestra.llm.license_texts import WORDINGS
 # Words that every known wording has in at least one of its lines.
 _CUE = re.compile(r"licen[cs]e|copyright|permission|redistribut|warrant", re.IGNORECASE)
 _GAP_LINES = 6
+# Lines without a cue word that a wording may have before its first and after its last one.
+_MARGIN = 4
 _WORD = re.compile(r"\w+")
 LICENSES = "array<struct<license:string,saved_bytes:int,differences:array<string>>>"
 
 
 def candidate_blocks(text: str | None) -> list[str]:
-    """Runs of lines from one with a cue word to another, with at most a few lines between cues."""
+    """Runs of lines from one with a cue word to another, with at most a few lines between cues.
+
+    Each comes by itself and with some lines around it, since a wording can begin or
+    end in lines that have no cue.
+    """
     if not text or not _CUE.search(text):
         return []
     lines = text.split("\n")
@@ -38,6 +44,8 @@ def candidate_blocks(text: str | None) -> list[str]:
     for last, after in zip(cues, [*cues[1:], None]):
         if after is None or after - last > _GAP_LINES:
             blocks.append("\n".join(lines[first:last + 1]))
+            if len(lines) > last + 1 - first:
+                blocks.append("\n".join(lines[max(0, first - _MARGIN):last + 1 + _MARGIN]))
             first = after
     return blocks
 

@@ -146,7 +146,8 @@ def estimate_groups(stats: DataFrame, core: float = 0.75, steps: int = 3, min_ro
     near = rows.join(centres, "group").select("group", *_NAMES, F.posexplode(starts).alias("start", "distance"))
     keys = ["group", "start"]
     for step in range(steps + 1):
-        limits = near.groupBy(*keys).agg(F.percentile_approx("distance", core, 1000).alias("limit"))
+        # Stored, so that Spark sees how small it is and hands it to all tasks: a group may hold a third of all rows.
+        limits = stored(near.groupBy(*keys).agg(F.percentile_approx("distance", core, 1000).alias("limit")), "distance-limits")
         moments = near.join(limits, keys).where("distance <= limit").groupBy(*keys).agg(
             *(F.avg(value).alias(f"m{i}") for i, value in enumerate(vector)),
             *(F.avg(vector[i] * vector[j]).alias(f"s{i}{j}") for i, j in _PAIRS))

@@ -32,24 +32,35 @@ HEX_DIGITS = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _CLASSES = 5
+# How many matches are listed before the list is added to the others.
+_TOGETHER = 128
 _BINS_PER_UNIT = 20
 
 
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of a pattern, in order: ``start``, ``end`` (code points) and the ``found`` group."""
-    def place(pieces: Column) -> Column:
-        def step(state: Column, match: Column) -> Column:
-            start = state["end"] + F.char_length(F.get(pieces, F.size(state["spans"])))
-            end = start + F.char_length(match["whole"])
-            span = F.struct(start.alias("start"), end.alias("end"), match["found"].alias("found"))
-            return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-        none = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
-        whole, found = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-        return F.aggregate(F.arrays_zip(whole.alias("whole"), found.alias("found")), none, step, lambda state: state["spans"])
-
-    return F.when(text.rlike(pattern), let(F.split(text, pattern, -1), place)).otherwise(
-        F.array().cast("array<struct<start:int,end:int,found:string>>"))
+    spans = "array<struct<start:int,end:int,found:string>>"
+
+    def step(state: Column, match: Column) -> Column:
+        start = state["end"] + F.char_length(match["before"])
+        end = start + F.char_length(match["whole"])
+        span = F.struct(start.alias("start"), end.alias("end"), match["found"].alias("found"))
+        return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def place(matches: Column) -> Column:
+        def some(state: Column, first: Column) -> Column:
+            begin = F.struct(state["end"].alias("end"), F.array().cast(spans).alias("spans"))
+            part = F.aggregate(F.slice(matches, first, F.lit(_TOGETHER)), begin, step)
+            return F.struct(part["end"].alias("end"), F.concat(state["spans"], part["spans"]).alias("spans"))
+
+        # Adding to an array copies it, so long lists of matches are built from short ones.
+        none = F.struct(F.lit(0).alias("end"), F.array().cast(spans).alias("spans"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(matches), F.lit(_TOGETHER)), none, some, lambda state: state["spans"])
+
+    whole, found = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
+    matches = let(whole, lambda w: F.slice(F.arrays_zip(
+        F.split(text, pattern, -1).alias("before"), w.alias("whole"), found.alias("found")), F.lit(1), F.size(w)))
+    return F.when(text.rlike(pattern), let(matches, place)).otherwise(F.array().cast(spans))
 
 
 def _spans(located: Column, kind: str) -> Column:
