@@ -203,6 +203,8 @@ def write_batch(inputs: DataFrame, dataset: Dataset, number: int, writer: str, v
             F.when(~stored, F.col("raw")).alias("raw"), F.when(~stored, record_column()).alias("record"),
             F.when(stored, F.expr("map_from_entries(transform(judged, x -> struct(x.field, x.val)))")).alias("_vals"),
             F.when(stored, F.col("table_name")).alias("_table"))
+        # Rebalanced, so that a table's rows lie in few files and a hot table's in several of like size.
+        rows = rows.hint("rebalance", "outcome", "_table")
         retried(lambda: rows.write.mode("overwrite").partitionBy("outcome", "_table").parquet(staged))
         judged = dataset.spark.read.schema(rows.schema).parquet(staged)
 
