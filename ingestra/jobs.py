@@ -103,7 +103,7 @@ def new_dataset(spark: SparkSession, name: str) -> Dataset:
 
 def plan(spark: SparkSession, folder: str, atomic: bool = False) -> I.BatchPlan:
     """Judge the feed without writing."""
-    return I.plan_batch(I.stream_input(messages(spark, folder)), I.seed_rows(known_columns(spark, folder)),
+    return I.plan_batch(I.stream_input(raw_messages(spark, folder)), I.seed_rows(known_columns(spark, folder)),
                         atomic=atomic)
 
 
@@ -125,7 +125,7 @@ def from_plan(spark: SparkSession, folder: str, build, name: str) -> DataFrame:
 
 def ingested(spark: SparkSession, folder: str, name: str, atomic: bool = False) -> tuple[Dataset, DataFrame]:
     ds = new_dataset(spark, name)
-    out = I.ingest_batch(I.stream_input(messages(spark, folder)), ds, 0, known_columns(spark, folder), writer="batch", atomic=atomic)
+    out = I.ingest_batch(I.stream_input(raw_messages(spark, folder)), ds, 0, known_columns(spark, folder), writer="batch", atomic=atomic)
     return ds, out
 
 
