@@ -181,6 +181,18 @@ def seed(dataset: Dataset, known_columns: DataFrame | None) -> None:
         dataset.commit(Change("catalog", -1, columns=columns), version)
 
 
+# What tells messages apart, and one refusal of a message from another.
+MESSAGE = ("source", "source_id")
+VERDICT = (*MESSAGE, "reason", "location")
+
+
+def without(rows: DataFrame, others: DataFrame, *key: str, how: str = "left_anti") -> DataFrame:
+    """The rows whose ``key`` columns, nulls included, are in none of ``others``; with ``left_semi`` those that are."""
+    # Inside a struct, nulls are equal.
+    keyed = others.select(F.struct(*key).alias("_key"))
+    return rows.withColumn("_key", F.struct(*key)).join(keyed, "_key", how).drop("_key")
+
+
 def typed_rows(values: DataFrame, columns: list[dict]) -> DataFrame:
     """One table's rows from staged values, each column in its type, in table order."""
     # One call with SQL text: wide tables have many columns, and every small batch writes many tables.
@@ -189,12 +201,17 @@ def typed_rows(values: DataFrame, columns: list[dict]) -> DataFrame:
 
 
 def write_batch(inputs: DataFrame, dataset: Dataset, number: int, writer: str, version: int,
-                merge_key: str | None = None, parallelism: int = 8, **options) -> Change:
-    """Judge a batch against the dataset's columns at ``version`` and write all it brings, without committing it."""
-    change = Change(writer, number)
+                merge_key: str | None = None, parallelism: int = 8, columns_instead: list[dict] | None = None,
+                published: DataFrame | None = None, **options) -> Change:
+    """Judge a batch against the dataset's columns at ``version`` and write all it brings, without committing it.
+
+    With ``columns_instead``, the batch is judged against those, and the change will replace what the
+    dataset held.  Dead letters that are in ``published`` with the same verdict are not written again.
+    """
+    change = Change(writer, number, replaces=columns_instead is not None)
     staged = f"{dataset.root}/_staged/{change.part}"
     written = [staged]
-    plan = plan_batch(inputs, dataset.columns(version), **options)
+    plan = plan_batch(inputs, columns_instead if change.replaces else dataset.columns(version), **options)
     try:
         stored = F.col("outcome") == "stored"
         rows = plan.judged.select(
@@ -211,11 +228,11 @@ def write_batch(inputs: DataFrame, dataset: Dataset, number: int, writer: str, v
         columns: dict[str, list[dict]] = {}
         for c in plan.all_rows:
             columns.setdefault(c["table_name"], []).append(c)
-        change.columns = [{**{k: r[k] for k in ("table_name", "column_name", "type", "mode", "position", "first_message_id")},
-                           "first_time": str(r["first_time"])} for r in plan.new_rows]
+        change.columns = [*(columns_instead or []), *({**{k: r[k] for k in ("table_name", "column_name", "type", "mode", "position", "first_message_id")},
+                                                       "first_time": str(r["first_time"])} for r in plan.new_rows)]
         tables = dataset.folders(f"{staged}/outcome=stored", "_table")
         change.dead_letters = bool(dataset.folders(f"{staged}/outcome=dead_letter", "_table"))
-        merge = Merge(dataset, change, judged, merge_key, version) if merge_key and tables else None
+        merge = Merge(dataset, change, judged, merge_key, 0 if change.replaces else version) if merge_key and tables else None
         if merge:
             written.append(dataset.key_path(change.part))
             retried(merge.write_keys)
@@ -230,7 +247,10 @@ def write_batch(inputs: DataFrame, dataset: Dataset, number: int, writer: str, v
         for table in tables:
             change.parts[table][None] = change.part
         if change.dead_letters:
-            writes.append((judged.where(~stored).select(*DEAD_LETTER_SCHEMA.names[:-1]), dataset.waiting_letters(change.part)))
+            letters = judged.where(~stored).select(*DEAD_LETTER_SCHEMA.names[:-1])
+            if published is not None:
+                letters = without(letters, published, *VERDICT)
+            writes.append((letters, dataset.waiting_letters(change.part)))
         if merge:
             writes += merge.rewrites(columns)
         written += [path for _, path in writes]
