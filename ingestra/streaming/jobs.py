@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ingestra.operators.envelope import decode_columns, name_columns, parse_columns
 from ingestra.plans.dataset import Dataset
 from ingestra.plans.ingest import ingest_batch, stream_input
+from ingestra.sources.export_lines import export_input
+from ingestra.sources.growing_files import RANGE_BYTES, lines_per_range, numbered, read_growing_lines
 from ingestra.sources.messages import read_messages_stream
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -73,6 +75,35 @@ def start_ingest_stream(spark: SparkSession, source: str | DataFrame, dataset: D
     return writer.start()
 
 
+def start_export_stream(spark: SparkSession, folder: str, dataset: Dataset, checkpoint: str, known_columns: DataFrame | None = None,
+                        available_now: bool = True, range_bytes: int = RANGE_BYTES, **options) -> StreamingQuery:
+    """Ingest JSON-lines files below ``folder`` while producers append to them; returns the running query.
+
+    Each line is ingested once, when its line feed is there.  The lines of a micro-batch are judged
+    in order of file and line.  They have no publish time, since a file that grows has no fixed one.
+    The dataset may be that of a message stream.  ``options`` are those of :func:`start_ingest_stream`.
+    """
+    dataset.claim(checkpoint, "exports")
+    counts = f"{checkpoint}/lines"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # A batch that is replayed holds the same lines and writes the same counts.
+            lines_per_range(batch).groupBy("file_path").agg(F.sum("lines").alias("lines")).coalesce(1).write.mode("overwrite").parquet(
+                f"{counts}/batch={batch_id}")
+            earlier = spark.read.schema("file_path string, lines bigint, batch bigint").parquet(counts).where(F.col("batch") < batch_id)
+            lines = numbered(batch, earlier).withColumn("file_modified", F.lit(None).cast("timestamp"))
+            ingest_batch(export_input(lines), dataset, batch_id, known_columns, writer=checkpoint, **options)
+            dataset.sync_catalog()
+        finally:
+            batch.unpersist()
+
+    writer = read_growing_lines(spark, folder, range_bytes).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def run_ingest_stream(spark: SparkSession, source: str, dataset: Dataset, checkpoint: str,
                       known_columns: DataFrame | None = None, max_files_per_trigger: int | None = None,
                       file_glob: str | None = None) -> DataFrame:
