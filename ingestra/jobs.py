@@ -361,9 +361,9 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def dead_letter_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "dead-letter-rate")
     ds = Dataset(spark, f"{root}/dataset", os.path.basename(root))
-    out = S.run_ingest_stream(spark, stream_path(folder, "messages"), ds, f"{root}/checkpoint",
-                              known_columns(spark, folder))
-    return S.dead_letter_rate(out)
+    S.start_dead_letter_rate(spark, stream_path(folder, "messages"), ds, f"{root}/checkpoint", f"{root}/rate",
+                             known_columns(spark, folder)).awaitTermination()
+    return S.read_dead_letter_rate(spark, f"{root}/rate")
 
 
 def volume_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame:

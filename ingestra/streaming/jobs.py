@@ -13,6 +13,8 @@ repeats nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +51,13 @@ def distinct_message_stream(spark: SparkSession, source: str | DataFrame, max_fi
 
 def start_ingest_stream(spark: SparkSession, source: str | DataFrame, dataset: Dataset, checkpoint: str,
                         known_columns: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, file_glob: str | None = None, **options) -> StreamingQuery:
+                        available_now: bool = True, file_glob: str | None = None,
+                        watch: Callable[[DataFrame, int], None] | None = None, **options) -> StreamingQuery:
     """Start continuous ingestion of ``source`` into ``dataset``; returns the running query.
 
+    ``watch`` is called with the outcomes and the number of every micro-batch once it is
+    committed, and again when one is replayed.
+
     ``options`` are those of :func:`ingestra.plans.ingest.ingest_batch`:
     ``atomic``, ``integers``, ``exclude`` and ``merge_key``.
 
@@ -65,8 +71,10 @@ def start_ingest_stream(spark: SparkSession, source: str | DataFrame, dataset: D
         # Ingestion reads its input more than once; the source and the keyed state are read once.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ingest_batch(stream_input(batch), dataset, batch_id, known_columns, writer=checkpoint, **options)
+            outcomes = ingest_batch(stream_input(batch), dataset, batch_id, known_columns, writer=checkpoint, **options)
             dataset.sync_catalog()
+            if watch:
+                watch(outcomes, batch_id)
         finally:
             batch.unpersist()
 
@@ -141,9 +149,23 @@ def read_volume_by_minute(spark: SparkSession, out_path: str) -> DataFrame:
             .agg(F.max_by("messages", "batch_id").alias("messages")))
 
 
-def dead_letter_rate(outcomes: DataFrame) -> DataFrame:
-    """Share of messages dead-lettered per UTC publish hour."""
-    hourly = (outcomes.groupBy(F.date_trunc("hour", "publish_time").alias("window_start"))
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.sum((F.col("outcome") == "dead_letter").cast("long")).alias("dead_letters")))
+def start_dead_letter_rate(spark: SparkSession, source: str | DataFrame, dataset: Dataset, checkpoint: str, out_path: str,
+                           known_columns: DataFrame | None = None, **options) -> StreamingQuery:
+    """Ingest a stream and keep the dead letters of each publish hour counted while it runs.
+
+    Every micro-batch adds its own counts under its number, so a replay changes nothing, and
+    :func:`read_dead_letter_rate` gives the rates up to the latest one at any time.
+    """
+    def count(outcomes: DataFrame, batch_id: int) -> None:
+        hourly = (outcomes.groupBy(F.date_trunc("hour", "publish_time").alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("outcome") == "dead_letter").alias("dead_letters")))
+        hourly.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return start_ingest_stream(spark, source, dataset, checkpoint, known_columns, watch=count, **options)
+
+
+def read_dead_letter_rate(spark: SparkSession, out_path: str) -> DataFrame:
+    """Share of messages dead-lettered per UTC publish hour, over all micro-batches so far."""
+    counts = spark.read.schema("window_start timestamp, messages bigint, dead_letters bigint").parquet(out_path)
+    hourly = counts.groupBy("window_start").agg(F.sum("messages").alias("messages"), F.sum("dead_letters").alias("dead_letters"))
     return hourly.withColumn("rate", F.col("dead_letters") / F.col("messages"))
