@@ -161,3 +161,10 @@ def test_dead_letter_records(spark):
     malformed = json.loads(rows[3].record)
     assert malformed["data"] is None and malformed["table"] is None
     assert json.loads(rows[4].record)["data"] == {"a": 1}
+
+
+def test_only_fields_named_as_times_are_read_as_times(spark):
+    time = '"01-03-2026 10:00:00.000"'
+    messages = spark.createDataFrame([(bytearray(f'{{"table_name": "t", "data": {{"a": {time}, "a_time": {time}}}}}'.encode()),)], "payload binary")
+    fields = analyze_messages(messages).selectExpr("inline(fields)").select("field", "type", "ts").collect()
+    assert {(f.field, f.type, f.ts is None) for f in fields} == {("a", "STRING", True), ("a_time", "TIMESTAMP", False)}
