@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingestra.operators.envelope import analyze_messages
+from ingestra.operators.routing import typed_value_sql
 from ingestra.plans import ingest as I
 from tests import model
 
@@ -168,3 +169,10 @@ def test_only_fields_named_as_times_are_read_as_times(spark):
     messages = spark.createDataFrame([(bytearray(f'{{"table_name": "t", "data": {{"a": {time}, "a_time": {time}}}}}'.encode()),)], "payload binary")
     fields = analyze_messages(messages).selectExpr("inline(fields)").select("field", "type", "ts").collect()
     assert {(f.field, f.type, f.ts is None) for f in fields} == {("a", "STRING", True), ("a_time", "TIMESTAMP", False)}
+
+
+def test_column_type_of_a_value_is_looked_up_once(spark):
+    found = typed_value_sql("v", "vt", "type", "mode")
+    assert found.startswith("CASE WHEN type = 'STRING'") and found.count("type = 'STRING'") == 2  # nullable and repeated
+    value = spark.sql(f"""SELECT {found} AS val FROM (SELECT parse_json('"1.5"') AS v, 'STRING' AS vt, 'FLOAT64' AS type, 'NULLABLE' AS mode)""")
+    assert {name: x for name, x in value.first().val.asDict().items() if x is not None} == {"d": 1.5}
