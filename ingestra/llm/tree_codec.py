@@ -97,8 +97,8 @@ class TreeEncoder:
     brings for the first time are merged together.
     """
 
-    def __init__(self, ranks: dict[bytes, int], leaf: int = LEAF_BYTES, memory: int = 8_000_000,
-                 group: int = 4_000_000):
+    def __init__(self, ranks: dict[bytes, int], leaf: int = LEAF_BYTES, memory: int = 2_000_000,
+                 group: int = 1_000_000):
         self._ranks, self._leaf, self._memory, self._group = ranks, leaf, memory, group
         self._fits = Remembered(lambda pair: self._merge(b"".join(pair)) == list(pair))
         self._leaves = LeafMerger(ranks)

@@ -317,3 +317,12 @@ def test_copies_of_a_window_are_settled_where_they_are_read():
     assert sorted(copies.take()) == [[one, 0, 4] for one in range(1000)]
     assert not copies.is_first(b"abc", 1000, 7)
     assert copies.take() == [[1000, 7, 10]]
+
+
+def test_encoder_remembers_a_bounded_number_of_words():
+    encoder = TreeEncoder({bytes([byte]): byte for byte in range(256)})
+    letters = str.maketrans("0123456789", "abcdefghij")
+    # Made-up words, each of which stands once.
+    texts = (" ".join(str(10**9 + i).translate(letters) for i in range(start, start + 1000)) for start in range(0, 500_000, 1000))
+    assert sum(len(ids) // 4 for ids in encoder.encode(texts)) == 500 * (11 * 1000 - 1)
+    assert sum(map(len, encoder._known)) < 4_000_000
