@@ -176,3 +176,11 @@ def test_column_type_of_a_value_is_looked_up_once(spark):
     assert found.startswith("CASE WHEN type = 'STRING'") and found.count("type = 'STRING'") == 2  # nullable and repeated
     value = spark.sql(f"""SELECT {found} AS val FROM (SELECT parse_json('"1.5"') AS v, 'STRING' AS vt, 'FLOAT64' AS type, 'NULLABLE' AS mode)""")
     assert {name: x for name, x in value.first().val.asDict().items() if x is not None} == {"d": 1.5}
+
+
+def test_names_are_compared_once_for_each_message(spark):
+    """A search for colliding names inside the loop over the fields would run again for every field."""
+    messages = spark.createDataFrame([(bytearray(b'{"table_name":"t","data":{"a":1}}'),)], "payload binary")
+    plan = analyze_messages(messages).select("fields")._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_distinct" in plan
+    assert not any("array_distinct" in line and "map_entries" in line for line in plan.splitlines())
