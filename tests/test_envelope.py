@@ -184,3 +184,15 @@ def test_names_are_compared_once_for_each_message(spark):
     plan = analyze_messages(messages).select("fields")._jdf.queryExecution().optimizedPlan().toString()
     assert "array_distinct" in plan
     assert not any("array_distinct" in line and "map_entries" in line for line in plan.splitlines())
+
+
+def test_small_batch_is_cached_in_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        plan = I.plan_batch(I.stream_input(frame(spark, ['{"table_name":"t","data":{"a":1}}', '{"table_name":"t","data":{"a":2}}'])), [])
+        partitions = plan.analyzed.select("seq").rdd.getNumPartitions()
+        plan.release()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert partitions < 10
